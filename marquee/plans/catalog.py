@@ -422,3 +422,11 @@ def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the reconciled film table (and the video flag) holding one value only."""
     kept = films.kept_pairs(pairs(spark, folder))
     return profile.constant_columns(films.reconciled(kept, extra=("video",)))
+
+
+def sample_metadata_rows(spark: SparkSession, folder: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """Exactly ``min(n, rows)`` random metadata rows, the same ones for one seed and input."""
+    from marquee.operators.tables import sample_rows
+
+    sampled = sample_rows(tables.read_metadata(spark, folder), n, seed)
+    return sampled.select("adult", "id", "imdb_id", "title", "release_date", "budget")

@@ -68,3 +68,24 @@ def _array_items(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.from_json("value", "array<variant>").alias("items"),
     )
+
+
+def with_source_positions(arrays: DataFrame, into: str = "src_pos") -> DataFrame:
+    """Number records by file order then array position, 0-based, without a global sort.
+
+    Per-file counts (one row per file) become offsets in a small window, then
+    every element adds its file's offset to its array position.
+    """
+    counts = arrays.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    from pyspark.sql.window import Window
+
+    # One row per file: the window over the file list is bounded by the file count.
+    offsets = counts.select(
+        "file",
+        F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "offset"
+        ),
+    )
+    return arrays.join(offsets, "file").select(
+        (F.col("offset") + F.col("pos")).cast("bigint").alias(into), "record"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions import durations, money
 from marquee.operators import profile, reconcile
 from marquee.operators import records as R
-from marquee.operators.tables import col
+from marquee.operators.tables import col, dedup_keep_first
 from marquee.plans import films
 from marquee.sources import tables
 from marquee.sources.records import non_object_records, parse_record
@@ -80,35 +80,35 @@ def scraped_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return R.records_to_table(raw)
 
 
-def deduped_merged_records(scraped: DataFrame) -> DataFrame:
-    """Film records folded, alias-merged and kept first per id: ``src_pos, imdb_id, rec, alt_titles``."""
-    recs = films.film_record_map(scraped)
+def sparse_column_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count per key of the deduplicated film records and whether it survives the 90% cut.
+
+    Records are folded and alias-merged, and each is reduced to its list of
+    ``(key, is null)`` pairs before the keep-first aggregate, so the parsed
+    map never crosses a shuffle and each record is parsed once.
+    """
+    recs = films.film_record_map(tables.read_scraped(spark, folder))
     recs = R.fold_keys(recs, films.ALT_TITLE_KEYS, films.ALT_TITLES)
     recs = R.merge_key_aliases(recs, films.ALIAS_RULES)
     recs = recs.withColumn("imdb_id", films.ids.extract_id(films.link_text(F.col("rec"))))
-    first = films.scraped_first_per_id(scraped).select("src_pos")
-    return recs.join(first, "src_pos", "left_semi").select("src_pos", "imdb_id", "rec", films.ALT_TITLES)
-
-
-def sparse_column_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count per key of the deduplicated film records and whether it survives the 90% cut."""
-    recs = deduped_merged_records(tables.read_scraped(spark, folder))
-    pairs = recs.select(
-        F.explode(
-            F.array_union(
-                F.transform(
-                    F.map_entries("rec"),
-                    lambda e: F.struct(e["key"].alias("k"), F.is_variant_null(e["value"]).alias("null")),
-                ),
-                F.array(
-                    F.struct(F.lit(films.ALT_TITLES).alias("k"), F.col(films.ALT_TITLES).isNull().alias("null")),
-                    F.struct(F.lit("imdb_id").alias("k"), F.col("imdb_id").isNull().alias("null")),
-                ),
-            )
-        ).alias("p")
-    ).select("p.k", "p.null")
+    flags = recs.select(
+        "src_pos",
+        "imdb_id",
+        F.concat(
+            F.transform(
+                F.map_entries("rec"),
+                lambda e: F.struct(e["key"].alias("k"), F.is_variant_null(e["value"]).alias("null")),
+            ),
+            F.array(
+                F.struct(F.lit(films.ALT_TITLES).alias("k"), F.col(films.ALT_TITLES).isNull().alias("null")),
+                F.struct(F.lit("imdb_id").alias("k"), F.col("imdb_id").isNull().alias("null")),
+            ),
+        ).alias("flags"),
+    )
+    first = dedup_keep_first(flags, ["imdb_id"], "src_pos")
+    pairs = first.select(F.explode("flags").alias("p")).select("p.k", "p.null")
     per_key = pairs.groupBy("k").agg(F.count_if(~F.col("null")).alias("filled"))
-    total = recs.select(F.count(F.lit(1))).scalar()
+    total = first.select(F.count(F.lit(1))).scalar()
     out = per_key.select(
         F.col("k").alias("column_name"),
         total.alias("rows"),

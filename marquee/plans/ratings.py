@@ -64,8 +64,9 @@ def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the film job.
 
-    Raw, film and first-per-id counts come from one pass over the scrape;
-    metadata counts from one pass over the metadata; the rating count from
+    Raw, film and first-per-id counts come from one pass over the scrape,
+    metadata counts from one pass over the metadata, pair, film and unrated
+    counts from one pass over the joined pairs, and the rating count from
     the Parquet footers.
     """
     scraped = tables.read_scraped(spark, folder)
@@ -84,15 +85,25 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("metadata_rows"),
         F.count_if(F.col("adult") == "False").alias("metadata_kept"),
     )
+    # Joined pairs, films and unrated films from one pass: every pair is
+    # flagged by the date-conflict rule and looked up in the per-film counts.
     pairs = catalog.pairs(spark, folder)
-    pair_counts = pairs.agg(F.count(F.lit(1)).alias("joined_pairs"))
-    movie_counts = films.kept_pairs(pairs).agg(F.count(F.lit(1)).alias("movies"))
-    with_ratings = catalog.movies_with_ratings(spark, folder)
-    unrated = with_ratings.agg(
-        F.count_if(sum((F.col(c) for c in films.RATING_COLUMNS), F.lit(0)) == 0).alias("unrated_movies")
+    kept = ~F.coalesce(
+        films.reconcile.date_conflict(
+            F.col("release_date_wiki"), films.CONFLICT_AFTER, F.col("release_date_kaggle"), films.CONFLICT_BEFORE
+        ),
+        F.lit(False),
+    )
+    counts = films.rating_counts(tables.read_ratings(spark, folder))
+    looked_up = films.reconcile.join_left_lookup(pairs.withColumn("__kept", kept), counts, "kaggle_id", "movieId")
+    rated = sum((F.coalesce(F.col(c), F.lit(0)) for c in films.RATING_COLUMNS), F.lit(0))
+    pair_counts = looked_up.agg(
+        F.count(F.lit(1)).alias("joined_pairs"),
+        F.count_if("__kept").alias("movies"),
+        F.count_if(F.col("__kept") & (rated == 0)).alias("unrated_movies"),
     )
     rating_rows = tables.read_ratings(spark, folder).agg(F.count(F.lit(1)).alias("rating_rows"))
-    parts = [scrape_counts, meta_counts, pair_counts, movie_counts, unrated, rating_rows]
+    parts = [scrape_counts, meta_counts, pair_counts, rating_rows]
     out = None
     for part in parts:
         long = part.select(

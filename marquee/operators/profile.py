@@ -110,8 +110,8 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     """
     spark = df.sparkSession
     per_value = df.filter(col(value).isNotNull()).groupBy(col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    lo = per_value.select(F.min("v")).scalar()
-    hi = per_value.select(F.max("v")).scalar()
+    bounds = per_value.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(bins)
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).select(
         "bin",

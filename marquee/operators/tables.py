@@ -68,6 +68,33 @@ def prune_sparse_columns(df: DataFrame, max_null_share: float = 0.9, protect: Se
     return df.select(*[col(c) for c in df.columns if c not in drop])
 
 
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` has a value."""
+    return df.filter(col(column).isNotNull())
+
+
+def filter_missing(df: DataFrame, column: str, include_empty: bool = False) -> DataFrame:
+    """Rows where ``column`` is null, or optionally the empty string."""
+    c = F.nullif(col(column), F.lit("")) if include_empty else col(column)
+    return df.filter(c.isNull())
+
+
+def filter_out_of_domain(df: DataFrame, column: str, allowed: Sequence) -> DataFrame:
+    """Rows whose value is not one of ``allowed``; null counts as outside."""
+    return df.filter(~F.coalesce(col(column).isin(list(allowed)), F.lit(False)))
+
+
+def filter_flag(df: DataFrame, column: str, value, drop: bool = True) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly, optionally without that column."""
+    kept = df.filter(col(column) == F.lit(value))
+    return kept.drop(column) if drop else kept
+
+
+def filter_below(df: DataFrame, column: str, bound) -> DataFrame:
+    """Rows strictly below ``bound``; nulls are left out."""
+    return df.filter(col(column) < F.lit(bound))
+
+
 def zero_filled_from(primary: Column, fallback: Column) -> Column:
     """``fallback`` where ``primary`` equals 0; a null ``primary`` stays null."""
     return F.when(primary == 0, fallback).otherwise(primary)

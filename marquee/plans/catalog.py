@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions import durations, money
 from marquee.operators import profile, reconcile
 from marquee.operators import records as R
-from marquee.operators.tables import col, dedup_keep_first
+from marquee.operators.tables import col, dedup_keep_first, filter_below, filter_missing
 from marquee.plans import films
 from marquee.sources import tables
 from marquee.sources.records import non_object_records, parse_record
@@ -332,7 +332,7 @@ def title_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 def missing_metadata_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Joined films whose metadata title is null or empty."""
     p = pairs(spark, folder)
-    return p.filter(F.nullif(F.col("title_kaggle"), F.lit("")).isNull()).select(
+    return filter_missing(p, "title_kaggle", include_empty=True).select(
         "imdb_id", "src_pos", "kaggle_id", "title_wiki"
     )
 
@@ -348,7 +348,7 @@ def release_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def films_missing_wiki_date(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciled films for which the scrape gave no usable release date."""
     kept = films.kept_pairs(pairs(spark, folder))
-    return kept.filter(F.col("release_date_wiki").isNull()).select(
+    return filter_missing(kept, "release_date_wiki").select(
         "imdb_id", "src_pos", "kaggle_id", "release_date_kaggle"
     )
 
@@ -385,7 +385,7 @@ def release_year_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def box_office_under_billion(spark: SparkSession, folder: str) -> DataFrame:
     """Joined films with scraped box office below one billion, with metadata revenue (null as 0)."""
     p = pairs(spark, folder)
-    return p.filter(F.col("box_office") < F.lit(1e9)).select(
+    return filter_below(p, "box_office", 1e9).select(
         "imdb_id", "src_pos", "kaggle_id", "box_office", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue")
     )
 

@@ -28,6 +28,7 @@ from marquee.functions import text as T
 from marquee.operators import records as R
 from marquee.operators import reconcile
 from marquee.operators.ratings import HALF_STEPS, pivot_counts, rating_label
+from marquee.operators.tables import filter_flag, filter_out_of_domain
 from marquee.sources.records import parse_record
 
 # A film record has a director key and a link key and no episode count.
@@ -226,12 +227,12 @@ def strict_rules() -> dict[str, tuple[Column, Column, bool]]:
 
 def kept_metadata(metadata: DataFrame) -> DataFrame:
     """Rows whose adult flag is exactly ``False``."""
-    return metadata.filter(F.col("adult") == F.lit("False"))
+    return filter_flag(metadata, "adult", "False", drop=False)
 
 
 def corrupt_metadata_rows(metadata: DataFrame) -> DataFrame:
     """Rows whose adult flag is neither ``True`` nor ``False`` (null included)."""
-    return metadata.filter(~F.coalesce(F.col("adult").isin("True", "False"), F.lit(False)))
+    return filter_out_of_domain(metadata, "adult", ["True", "False"])
 
 
 def metadata_cast_failures(metadata: DataFrame) -> DataFrame:

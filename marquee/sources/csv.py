@@ -35,11 +35,15 @@ def read_text_csv(
     paths: Sequence[str],
     columns: Sequence[str] | None = None,
     null_tokens: Sequence[str] = ("NA",),
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files with headers into STRING columns bound by name.
 
     ``columns`` fixes the output columns and their order (missing ones are
     null); by default it is the union of all headers in first-seen order.
+    ``multiline`` allows line breaks inside quotes, which makes each file one
+    task; tall files without them (such as a ratings log) should pass False
+    so Spark can split them.
     """
     groups: dict[str, list[str]] = {}
     for file, header in sorted(file_headers(spark, paths).items()):
@@ -48,7 +52,7 @@ def read_text_csv(
     for files in groups.values():
         df = (
             spark.read.option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", multiline)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
@@ -70,3 +74,12 @@ def read_text_csv(
     out = reduce(DataFrame.unionByName, aligned)
     tokens = [t for t in null_tokens]
     return out.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in columns])
+
+
+def read_typed_csv(spark: SparkSession, paths: Sequence[str], types: dict[str, str]) -> DataFrame:
+    """Read splittable CSV files with headers and convert columns by name to ``types``.
+
+    Text that does not convert becomes null; columns keep the order of ``types``.
+    """
+    text = read_text_csv(spark, paths, columns=list(types), null_tokens=(), multiline=False)
+    return text.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()])

@@ -106,7 +106,7 @@ def movie_data_prep(
     films.assert_metadata_convertible(tables.read_metadata(spark, folder))
     movies = catalog.build_movies(spark, folder)
     write = sinks.reload_table if reload else sinks.append_table
-    movie_load = sinks.observed_write(movies, lambda d: write(d, target, MOVIES), MOVIES)
+    movie_load = sinks.timed_load(movies, target, MOVIES, write)
     log.info("loaded %d rows into %s in %.1f s", movie_load.rows, MOVIES, movie_load.seconds)
     rating_load = load_ratings(spark, folder, target, load_id=f"ratings-{uuid.uuid4().hex[:12]}")
     if with_ratings_path:

@@ -66,8 +66,3 @@ def as_array(value: Column) -> Column:
         F.when(schema == "STRING", F.array(F.variant_get(value, "$", "string")))
         .when(schema.startswith("ARRAY"), string_list(value))
     )
-
-
-def strip_pattern(text: Column, pattern: str) -> Column:
-    """Remove every match of a Java regular expression."""
-    return F.regexp_replace(text, pattern, "")

@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 from marquee.operators.tables import col
 
 
-def _unpivot_one_row(row_df: DataFrame, names: Sequence[str], fields: Sequence[str], value_names: Sequence[str]):
-    """Turn a one-row frame of ``<field>__<name>`` columns into one row per name."""
-    entries = [
-        F.struct(F.lit(n).alias("name"), *[F.col(f"`{f}__{n}`").alias(v) for f, v in zip(fields, value_names)])
-        for n in names
-    ]
-    return row_df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """``table_name, column_name, data_type, null_count, non_null_count`` per column, one pass."""
     aggs = [F.count(F.lit(1)).alias("__rows")]

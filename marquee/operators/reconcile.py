@@ -6,8 +6,6 @@ broadcast or sort-merge from measured sizes and split skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +95,3 @@ def compare_class(a: Column, b: Column, a_name: str = "left", b_name: str = "rig
         .when(x > y, f"{a_name}_higher")
         .otherwise(f"{b_name}_higher")
     )
-
-
-def select_as(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
-    """Project ``(source, output)`` pairs in order."""
-    return df.select(*[col(src).alias(dst) for src, dst in mapping])

@@ -199,12 +199,11 @@ def money_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_time_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Running times that are exactly minutes, and those starting with digits then m."""
-    f = _fields(spark, folder).filter(F.col("running_time_text").isNotNull())
     t = F.col("running_time_text")
-    return f.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(durations.strict_minutes(t)).alias("strict"),
-        F.count_if(durations.loose_minutes(t)).alias("loose"),
+    return profile.pattern_coverage(
+        _fields(spark, folder),
+        "running_time_text",
+        {"strict": durations.strict_minutes(t), "loose": durations.loose_minutes(t)},
     )
 
 
@@ -430,3 +429,57 @@ def sample_metadata_rows(spark: SparkSession, folder: str, n: int = 5, seed: int
 
     sampled = sample_rows(tables.read_metadata(spark, folder), n, seed)
     return sampled.select("adult", "id", "imdb_id", "title", "release_date", "budget")
+
+
+# Credit roles of the reconciled film table, by output column.
+CREDIT_ROLES = ["director", "writers", "producers", "composers", "cinematography", "editors", "starring"]
+
+
+def film_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per credited name and role over the reconciled table; a name counts once per film."""
+    movies = build_movies(spark, folder)
+    credits = movies.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(r).alias("role"), F.array_distinct(F.col(r)).alias("names")) for r in CREDIT_ROLES])
+        ).alias("c")
+    ).select("c.role", F.explode("c.names").alias("name"))
+    return credits.filter(F.col("name").isNotNull()).groupBy("role", "name").agg(F.count(F.lit(1)).alias("films"))
+
+
+def _spaced(title):
+    return F.lower(F.trim(F.regexp_replace(title, r"\s+", " ")))
+
+
+def _title_key(title):
+    """Title with case folded, spaces collapsed and a leading or trailing article dropped."""
+    t = F.lower(F.trim(F.regexp_replace(title, r"\s+", " ")))
+    return F.regexp_replace(F.regexp_replace(t, r"^(the|a|an) ", ""), r", (the|a|an)$", "")
+
+
+def title_variant_kind(w, k):
+    """Kind of difference between two titles (see :func:`title_variants`)."""
+    sequel = r"^(.*?)[ :]+(\d+|[ivx]+)$"
+    w_base = F.regexp_extract(_title_key(w), sequel, 1)
+    k_base = F.regexp_extract(_title_key(k), sequel, 1)
+    return (
+        F.when(w.isNull() | k.isNull(), "missing")
+        .when(F.trim(w) == F.trim(k), "padding")
+        .when(_spaced(w) == _spaced(k), "case")
+        .when(_title_key(w) == _title_key(k), "article")
+        .when((w_base == _title_key(k)) | (k_base == _title_key(w)), "sequel_suffix")
+        .otherwise("different")
+    )
+
+
+def title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined films whose titles differ, with the kind of difference.
+
+    Kinds, first match wins: ``missing`` (a side is null), ``padding`` (equal
+    once trimmed), ``case`` (equal ignoring case and spacing), ``article``
+    (equal once a leading The/A/An or a trailing ", The" is dropped),
+    ``sequel_suffix`` (one title is the other plus a number or numeral),
+    else ``different``.
+    """
+    differing = reconcile.filter_disagreeing(pairs(spark, folder), "title_wiki", "title_kaggle")
+    kind = title_variant_kind(F.col("title_wiki"), F.col("title_kaggle"))
+    return differing.select("imdb_id", "src_pos", "kaggle_id", "title_wiki", "title_kaggle", kind.alias("kind"))

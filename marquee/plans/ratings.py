@@ -113,3 +113,19 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         ).select("s.*")
         out = long if out is None else out.unionByName(long)
     return out
+
+
+def rating_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC calendar year of the rating time: rating rows, distinct raters and films, mean rating.
+
+    Distinct counts are planned as an expand-and-aggregate on (year, id), so a
+    busy year is spread over many tasks rather than counted in one.
+    """
+    r = tables.read_ratings(spark, folder)
+    year = F.year(epoch_to_timestamp(F.col("timestamp"))).alias("year")
+    return r.groupBy(year).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("userId").alias("raters"),
+        F.count_distinct("movieId").alias("films"),
+        F.avg("rating").alias("mean_rating"),
+    )

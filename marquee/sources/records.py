@@ -89,3 +89,34 @@ def with_source_positions(arrays: DataFrame, into: str = "src_pos") -> DataFrame
     return arrays.join(offsets, "file").select(
         (F.col("offset") + F.col("pos")).cast("bigint").alias(into), "record"
     )
+
+
+def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read JSON Lines files (one record per line) with each record's source position.
+
+    Unlike a JSON array, a JSON Lines file is split across tasks.  Positions
+    follow file path order, then line order: each split numbers its lines
+    locally, a table with one row per split turns split sizes into offsets,
+    and every line adds its split's offset, so ``src_pos`` is the global line
+    number; blank lines are numbered but not returned.  Returns
+    ``src_pos, record``.
+    """
+    from pyspark.sql.window import Window
+
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("mid"),
+        F.col("value").alias("record"),
+    )
+    splits = lines.groupBy("file", "block").agg(F.min("mid").alias("first"), F.count(F.lit(1)).alias("n"))
+    # One row per input split: the running total is bounded by the split count.
+    offsets = splits.select(
+        "file", "block", "first",
+        F.coalesce(
+            F.sum("n").over(Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("offset"),
+    )
+    joined = lines.join(offsets, ["file", "block"])
+    numbered = joined.select((F.col("offset") + F.col("mid") - F.col("first")).alias("src_pos"), "record")
+    return numbered.filter(F.trim("record") != "")

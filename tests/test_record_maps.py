@@ -64,3 +64,20 @@ def test_text_and_arrays(spark):
         T.as_array(rec["Director"]).alias("d"), T.as_array(rec["missing"]).alias("m"),
     ).first()
     assert row["t"] == "$1 million" and row["a"] == ["$1", "million"] and row["d"] is None and row["m"] is None
+
+
+def test_json_lines_keep_source_positions(spark, scratch_dir, sf001):
+    import json
+    import os
+
+    from marquee.operators.tables import row_positions
+    from marquee.sources.records import read_json_lines
+
+    wiki = spark.read.parquet(f"{sf001}/wiki_movies.parquet")
+    ranked = row_positions(wiki, ["src_pos"])
+    out = os.path.join(scratch_dir, "lines")
+    # Files split by position ranges, lines in position order inside each file.
+    ranked.repartitionByRange(4, "position").sortWithinPartitions("position").select("record").write.text(out)
+    got = {r["src_pos"]: json.loads(r["record"]) for r in read_json_lines(spark, out).collect()}
+    want = {r["position"]: json.loads(r["record"]) for r in ranked.collect()}
+    assert got == want

@@ -5,7 +5,7 @@
 
 ``SOURCE_FOLDER`` holds ``wiki_movies``, ``movie_metadata`` and
 ``user_ratings`` as Parquet.  A job's result is written to ``OUTPUT_FOLDER``
-as Parquet (replacing earlier output).  ``movie_data_prep`` loads the
+as Parquet; the folder must not exist yet.  ``movie_data_prep`` loads the
 ``movies`` and ``ratings`` tables into ``TARGET_FOLDER`` and prints the rows
 loaded per table.  Session settings come from ``spark-submit`` or the
 environment; see :func:`marquee.session.cluster_settings`.
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         for row in report.collect():
             print(f"{row['table_name']}\t{row['rows_loaded']}")
         return
-    find_job(args.job)(spark, args.source).write.mode("overwrite").parquet(args.output)
+    find_job(args.job)(spark, args.source).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -53,11 +53,18 @@ def movies_upsert(spark: SparkSession, batch: DataFrame, target: sinks.FolderTar
     return sinks.read_table(spark, target, MOVIES)
 
 
+WITH_RATINGS = "movies_with_ratings"
+
+
 def movies_with_ratings_write(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the films-with-ratings table to a Parquet folder, replacing earlier output."""
-    path = path or run_folder(spark, "movies_with_ratings")
-    catalog.movies_with_ratings(spark, folder).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write the films-with-ratings table under a folder, replacing earlier output.
+
+    The table is written as a new base segment of a folder table, so earlier
+    output stops counting the moment the write commits and no file is deleted.
+    """
+    target = sinks.FolderTarget(path or run_folder(spark, "output"))
+    sinks.reload_table(catalog.movies_with_ratings(spark, folder), target, WITH_RATINGS)
+    return sinks.read_table(spark, target, WITH_RATINGS)
 
 
 def load_ratings(
@@ -110,7 +117,7 @@ def movie_data_prep(
     log.info("loaded %d rows into %s in %.1f s", movie_load.rows, MOVIES, movie_load.seconds)
     rating_load = load_ratings(spark, folder, target, load_id=f"ratings-{uuid.uuid4().hex[:12]}")
     if with_ratings_path:
-        catalog.movies_with_ratings(spark, folder).write.mode("overwrite").parquet(with_ratings_path)
+        sinks.reload_table(catalog.movies_with_ratings(spark, folder), sinks.FolderTarget(with_ratings_path), WITH_RATINGS)
     return spark.createDataFrame(
         [(MOVIES, movie_load.rows), (RATINGS, rating_load.rows)], "table_name string, rows_loaded bigint"
     )

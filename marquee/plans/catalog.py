@@ -15,6 +15,7 @@ from marquee.operators.tables import col, dedup_keep_first, filter_below, filter
 from marquee.plans import films
 from marquee.sources import tables
 from marquee.sources.records import non_object_records, parse_record
+from marquee.sources.workspace import workspace
 
 # ------------------------------------------------------------ scraped records
 
@@ -85,7 +86,9 @@ def sparse_column_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Records are folded and alias-merged, and each is reduced to its list of
     ``(key, is null)`` pairs before the keep-first aggregate, so the parsed
-    map never crosses a shuffle and each record is parsed once.
+    map never crosses a shuffle.  The kept flags (one small row per film) are
+    checkpointed to the session's shared folder, so the row count and the
+    per-key counts read them instead of parsing the scrape twice.
     """
     recs = films.film_record_map(tables.read_scraped(spark, folder))
     recs = R.fold_keys(recs, films.ALT_TITLE_KEYS, films.ALT_TITLES)
@@ -105,7 +108,8 @@ def sparse_column_report(spark: SparkSession, folder: str) -> DataFrame:
             ),
         ).alias("flags"),
     )
-    first = dedup_keep_first(flags, ["imdb_id"], "src_pos")
+    workspace(spark)
+    first = dedup_keep_first(flags, ["imdb_id"], "src_pos").checkpoint()
     pairs = first.select(F.explode("flags").alias("p")).select("p.k", "p.null")
     per_key = pairs.groupBy("k").agg(F.count_if(~F.col("null")).alias("filled"))
     total = first.select(F.count(F.lit(1))).scalar()

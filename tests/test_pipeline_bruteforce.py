@@ -212,3 +212,25 @@ def test_orphans_and_duplicates(spark, pairs):
             by_id.setdefault(m["imdb_id"], []).append(m["kaggle_id"])
     want = Counter((k, len(v), len({x for x in v if x is not None})) for k, v in by_id.items() if len(v) >= 2)
     assert spark_rows(catalog.metadata_duplicate_ids(spark, FOLDER)) == want
+
+
+def test_clean_scraped_movies(spark):
+    cols = ["src_pos", "imdb_id", "url", "imdb_link", "title", "release_date", "running_time", "budget", "box_office",
+            "country", "distributor", "producers", "director", "starring", "cinematography", "editors", "writers",
+            "composers", "based_on"]
+    want = Counter(tuple(w[c] for c in cols) for w in scraped())
+    assert spark_rows(catalog.clean_scraped_movies(spark, FOLDER).select(*cols)) == want
+
+
+def test_clean_movie_metadata(spark):
+    cols = ["kaggle_id", "imdb_id", "title", "budget", "revenue", "runtime", "release_date", "popularity",
+            "vote_average", "vote_count", "video", "status"]
+    want = Counter(tuple(m[c] for c in cols) for m in metadata())
+    assert spark_rows(catalog.clean_movie_metadata(spark, FOLDER).select(*cols)) == want
+
+
+def test_constant_columns(spark, pairs):
+    rows = [movie_row(w, m) + (m["video"],) for w, m, c in pairs if not c]
+    names = films.MOVIE_COLUMNS + ["video"]
+    want = {n for i, n in enumerate(names) if rows and len({r[i] for r in rows}) == 1}
+    assert {r["column_name"] for r in catalog.constant_columns(spark, FOLDER).collect()} == want

@@ -9,9 +9,13 @@ and strings stay apart from lists.  Parsing is a narrow, per-row expression.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 RECORD_MAP = "map<string,variant>"
 
 
@@ -120,3 +124,15 @@ def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     joined = lines.join(offsets, ["file", "block"])
     numbered = joined.select((F.col("offset") + F.col("mid") - F.col("first")).alias("src_pos"), "record")
     return numbered.filter(F.trim("record") != "")
+
+
+def read_scraped_arrays(spark: SparkSession, paths: str | list[str], report=log.warning) -> DataFrame:
+    """Scraped records from JSON-array files as ``src_pos, record``, reporting files that are not arrays.
+
+    Files that do not hold a JSON array are passed to ``report`` (one call
+    listing them, bounded by the number of files) and contribute no rows.
+    """
+    bad = [r["file"] for r in bad_array_files(spark, paths).collect()]
+    if bad:
+        report(f"{len(bad)} file(s) do not hold a JSON array: {', '.join(sorted(bad)[:20])}")
+    return with_source_positions(read_json_arrays(spark, paths))

@@ -81,3 +81,20 @@ def test_json_lines_keep_source_positions(spark, scratch_dir, sf001):
     got = {r["src_pos"]: json.loads(r["record"]) for r in read_json_lines(spark, out).collect()}
     want = {r["position"]: json.loads(r["record"]) for r in ranked.collect()}
     assert got == want
+
+
+def test_json_arrays_report_bad_files(spark, scratch_dir):
+    import os
+
+    from marquee.sources.records import read_scraped_arrays
+
+    folder = os.path.join(scratch_dir, "arrays")
+    os.makedirs(folder)
+    # Made-up files for the test: two arrays and one file that is not an array.
+    for name, text in [("a.json", '[{"k": 1}, {"k": 2}]'), ("b.json", '[{"k": 3}]'), ("c.json", '{"k": 4}')]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    reports = []
+    rows = read_scraped_arrays(spark, folder, report=reports.append).orderBy("src_pos").collect()
+    assert [(r["src_pos"], r["record"]) for r in rows] == [(0, '{"k":1}'), (1, '{"k":2}'), (2, '{"k":3}')]
+    assert len(reports) == 1 and "c.json" in reports[0]

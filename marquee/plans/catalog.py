@@ -8,10 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import durations, money
+from marquee.functions import dates, durations, ids, money
 from marquee.operators import profile, reconcile
 from marquee.operators import records as R
-from marquee.operators.tables import col, dedup_keep_first, filter_below, filter_missing
+from marquee.operators.tables import (
+    col,
+    dedup_keep_first,
+    filter_below,
+    filter_missing,
+    sample_rows,
+    slice_rows,
+)
 from marquee.plans import films
 from marquee.sources import tables
 from marquee.sources.records import non_object_records, parse_record
@@ -93,7 +100,7 @@ def sparse_column_report(spark: SparkSession, folder: str) -> DataFrame:
     recs = films.film_record_map(tables.read_scraped(spark, folder))
     recs = R.fold_keys(recs, films.ALT_TITLE_KEYS, films.ALT_TITLES)
     recs = R.merge_key_aliases(recs, films.ALIAS_RULES)
-    recs = recs.withColumn("imdb_id", films.ids.extract_id(films.link_text(F.col("rec"))))
+    recs = recs.withColumn("imdb_id", ids.extract_id(films.link_text(F.col("rec"))))
     flags = recs.select(
         "src_pos",
         "imdb_id",
@@ -136,8 +143,6 @@ def non_string_values(
 
 def slice_records(spark: SparkSession, folder: str, start: int = 3600, n: int = 5) -> DataFrame:
     """Raw scraped records at positions ``start .. start+n-1`` in source order."""
-    from marquee.operators.tables import slice_rows
-
     return slice_rows(tables.read_scraped(spark, folder), "src_pos", start, n)
 
 
@@ -166,8 +171,6 @@ def budget_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Scraped release date text converted to dates."""
-    from marquee.functions import dates
-
     f = _fields(spark, folder)
     return f.select("src_pos", "release_text", dates.parse_release_date(F.col("release_text")).alias("release_date"))
 
@@ -429,8 +432,6 @@ def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_metadata_rows(spark: SparkSession, folder: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` random metadata rows, the same ones for one seed and input."""
-    from marquee.operators.tables import sample_rows
-
     sampled = sample_rows(tables.read_metadata(spark, folder), n, seed)
     return sampled.select("adult", "id", "imdb_id", "title", "release_date", "budget")
 

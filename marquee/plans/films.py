@@ -28,7 +28,7 @@ from marquee.functions import text as T
 from marquee.operators import records as R
 from marquee.operators import reconcile
 from marquee.operators.ratings import HALF_STEPS, pivot_counts, rating_label
-from marquee.operators.tables import filter_flag, filter_out_of_domain
+from marquee.operators.tables import dedup_keep_first, filter_flag, filter_out_of_domain, zero_filled_from
 from marquee.sources.records import parse_record
 
 # A film record has a director key and a link key and no episode count.
@@ -135,20 +135,19 @@ def scraped_imdb_ids(scraped: DataFrame) -> DataFrame:
     return scraped.select("src_pos", link.alias("imdb_link"), ids.extract_id(link).alias("imdb_id"))
 
 
-def _with_ids(films: DataFrame) -> DataFrame:
-    return films.withColumn("imdb_id", ids.extract_id(link_text(F.col("rec"))))
+def with_imdb_ids(records: DataFrame) -> DataFrame:
+    """Add ``imdb_id`` read from each record map's link."""
+    return records.withColumn("imdb_id", ids.extract_id(link_text(F.col("rec"))))
 
 
 def _first_per_id(df: DataFrame) -> DataFrame:
     """Earliest ``src_pos`` per ``imdb_id``; all null ids form one group."""
-    from marquee.operators.tables import dedup_keep_first
-
     return dedup_keep_first(df, ["imdb_id"], "src_pos")
 
 
 def scraped_first_per_id(scraped: DataFrame) -> DataFrame:
     """The first film record per IMDb id: ``src_pos, imdb_id, record``."""
-    films = _with_ids(film_record_map(scraped)).select("src_pos", "imdb_id", "record")
+    films = with_imdb_ids(film_record_map(scraped)).select("src_pos", "imdb_id", "record")
     return _first_per_id(films).select("src_pos", "imdb_id", "record")
 
 
@@ -157,6 +156,29 @@ def merged(rec: Column, target: str) -> Column:
     return R.alias_value(rec, ALIAS_RULES[target]) if target in ALIAS_RULES else rec[target]
 
 
+def text_fields(rec: Column) -> list[Column]:
+    """Scalar text fields of a film record: link, title and the texts to parse."""
+    return [
+        T.string_value(rec["url"]).alias("url"),
+        link_text(rec).alias("imdb_link"),
+        T.string_value(rec["title"]).alias("title"),
+        T.joined_text(rec["Box office"]).alias("box_office_text"),
+        T.joined_text(rec["Budget"]).alias("budget_text"),
+        T.joined_text(merged(rec, "Release date")).alias("release_text"),
+        T.joined_text(merged(rec, "Running time")).alias("running_time_text"),
+    ]
+
+
+def parsed_fields() -> list[Column]:
+    """Release date, running time, budget and box office parsed from the text fields."""
+    return [
+        dates.parse_release_date(F.col("release_text")).alias("release_date"),
+        durations.parse_minutes(F.col("running_time_text")).alias("running_time"),
+        money.parse_money(F.col("budget_text"), citations=True).alias("budget"),
+        money.parse_money(F.col("box_office_text")).alias("box_office"),
+    ]
+
+
 def scraped_fields(scraped: DataFrame) -> DataFrame:
     """First film record per id with merged keys read as text and arrays (not yet parsed).
 
@@ -165,17 +187,11 @@ def scraped_fields(scraped: DataFrame) -> DataFrame:
     duration parsers run after it, on the surviving rows only.
     """
     rec = F.col("rec")
-    films = _with_ids(film_record_map(scraped))
+    films = with_imdb_ids(film_record_map(scraped))
     fields = films.select(
         "src_pos",
         "imdb_id",
-        T.string_value(rec["url"]).alias("url"),
-        link_text(rec).alias("imdb_link"),
-        T.string_value(rec["title"]).alias("title"),
-        T.joined_text(rec["Box office"]).alias("box_office_text"),
-        T.joined_text(rec["Budget"]).alias("budget_text"),
-        T.joined_text(merged(rec, "Release date")).alias("release_text"),
-        T.joined_text(merged(rec, "Running time")).alias("running_time_text"),
+        *text_fields(rec),
         T.as_array(rec["Language"]).alias("language"),
         F.when(~F.is_variant_null(rec["Language"]), F.to_json(rec["Language"])).alias("language_json"),
         *[T.as_array(merged(rec, key)).alias(name) for name, key in CREDIT_COLUMNS],
@@ -187,10 +203,7 @@ def clean_scraped(fields: DataFrame) -> DataFrame:
     """Parse money, dates and running times of :func:`scraped_fields` output."""
     return fields.select(
         "src_pos", "imdb_id", "url", "imdb_link", "title",
-        dates.parse_release_date(F.col("release_text")).alias("release_date"),
-        durations.parse_minutes(F.col("running_time_text")).alias("running_time"),
-        money.parse_money(F.col("budget_text"), citations=True).alias("budget"),
-        money.parse_money(F.col("box_office_text")).alias("box_office"),
+        *parsed_fields(),
         "language", "language_json", "box_office_text", "budget_text", "release_text", "running_time_text",
         *[name for name, _ in CREDIT_COLUMNS],
     )
@@ -307,8 +320,6 @@ def kept_pairs(pairs: DataFrame) -> DataFrame:
 def reconciled(pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 31 film columns from kept pairs: metadata wins, scraped values fill zeros."""
     c = F.col
-    from marquee.operators.tables import zero_filled_from
-
     return pairs.select(
         "imdb_id", "kaggle_id",
         c("title_kaggle").alias("title"),

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.casts import epoch_to_timestamp
-from marquee.operators import profile
+from marquee.operators import profile, reconcile
 from marquee.operators.ratings import count_by_keys
 from marquee.plans import catalog, films
 from marquee.sources import tables
+from marquee.sources.records import parse_record
 
 
 def rating_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     the Parquet footers.
     """
     scraped = tables.read_scraped(spark, folder)
-    recs = films._with_ids(scraped.select("src_pos", films.parse_record(F.col("record")).alias("rec")))
+    recs = films.with_imdb_ids(scraped.select("src_pos", parse_record(F.col("record")).alias("rec")))
     film = films.is_film(F.col("rec"))
     scrape_counts = recs.agg(
         F.count(F.lit(1)).alias("raw_records"),
@@ -89,13 +90,13 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     # flagged by the date-conflict rule and looked up in the per-film counts.
     pairs = catalog.pairs(spark, folder)
     kept = ~F.coalesce(
-        films.reconcile.date_conflict(
+        reconcile.date_conflict(
             F.col("release_date_wiki"), films.CONFLICT_AFTER, F.col("release_date_kaggle"), films.CONFLICT_BEFORE
         ),
         F.lit(False),
     )
     counts = films.rating_counts(tables.read_ratings(spark, folder))
-    looked_up = films.reconcile.join_left_lookup(pairs.withColumn("__kept", kept), counts, "kaggle_id", "movieId")
+    looked_up = reconcile.join_left_lookup(pairs.withColumn("__kept", kept), counts, "kaggle_id", "movieId")
     rated = sum((F.coalesce(F.col(c), F.lit(0)) for c in films.RATING_COLUMNS), F.lit(0))
     pair_counts = looked_up.agg(
         F.count(F.lit(1)).alias("joined_pairs"),

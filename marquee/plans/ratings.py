@@ -130,3 +130,31 @@ def rating_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("movieId").alias("films"),
         F.avg("rating").alias("mean_rating"),
     )
+
+
+def rating_activity_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows per release decade of the rated film and UTC year of the rating.
+
+    A film's release date is the earliest one among kept metadata rows of its
+    id; films with no known date fall under a null decade, and ratings of ids
+    missing from the metadata are left out.  Ratings are first reduced to
+    (film, year) counts, so the join meets at most films x years rows.
+    """
+    per_film_year = (
+        tables.read_ratings(spark, folder)
+        .filter(F.col("movieId").isNotNull())
+        .groupBy("movieId", F.year(epoch_to_timestamp(F.col("timestamp"))).alias("rating_year"))
+        .agg(F.count(F.lit(1)).alias("ratings"))
+    )
+    released = (
+        films.clean_metadata(tables.read_metadata(spark, folder))
+        .filter(F.col("kaggle_id").isNotNull())
+        .groupBy(F.col("kaggle_id").alias("movieId"))
+        .agg(F.min("release_date").alias("release_date"))
+    )
+    decade = (F.floor(F.year("release_date") / 10) * 10).cast("int").alias("release_decade")
+    return (
+        per_film_year.join(released, "movieId")
+        .groupBy(decade, "rating_year")
+        .agg(F.sum("ratings").cast("bigint").alias("ratings"))
+    )

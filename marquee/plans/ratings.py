@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marquee.functions.casts import epoch_to_timestamp
 from marquee.operators import profile, reconcile
@@ -158,3 +159,17 @@ def rating_activity_by_release_decade(spark: SparkSession, folder: str) -> DataF
         .groupBy(decade, "rating_year")
         .agg(F.sum("ratings").cast("bigint").alias("ratings"))
     )
+
+
+def rating_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each half-step rating value among the ratings of each UTC rating year.
+
+    Ratings are counted per (year, value) with a partial aggregate; the yearly
+    totals come from a window partitioned by year over that small table.
+    """
+    r = tables.read_ratings(spark, folder).filter(F.col("rating").isin(films.HALF_STEPS))
+    per_value = r.groupBy(
+        F.year(epoch_to_timestamp(F.col("timestamp"))).alias("rating_year"), "rating"
+    ).agg(F.count(F.lit(1)).alias("ratings"))
+    total = F.sum("ratings").over(Window.partitionBy("rating_year"))
+    return per_value.select("rating_year", "rating", "ratings", (F.col("ratings") / total).alias("share"))

@@ -7,6 +7,7 @@ from marquee.operators import records as R
 from marquee.plans import films
 from marquee.sources.records import non_object_records, parse_record
 
+# Made-up records for the test, including deliberately broken JSON.
 RECORDS = [
     (1, '{"a": "first", "b": 1, "a": "second"}'),
     (2, '[1, 2]'),

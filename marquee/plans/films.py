@@ -8,8 +8,9 @@ Stages, each a ``DataFrame -> DataFrame`` function:
 3. :func:`scraped_fields` reads merged alias keys as text and arrays, and
    :func:`clean_scraped` parses money, dates and running times.
 4. :func:`clean_metadata` removes adult and corrupt rows and types columns.
-5. :func:`joined_pairs` pairs both sources on IMDb id, :func:`build_movies`
-   reconciles them into the 31-column film table.
+5. :func:`joined_pairs` pairs both sources on IMDb id, :func:`kept_pairs`
+   applies the date-conflict rule and :func:`reconciled` builds the
+   31-column film table (:func:`build_movies_from` chains all of it).
 6. :func:`movies_with_ratings` adds per-value rating counts.
 
 Shuffles: one aggregate for the keep-first step, one join of the two film
@@ -223,8 +224,8 @@ def clean_scraped_movies(scraped: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- metadata side
 
-# Strict conversions of kept metadata rows: column -> (valid text, value, null allowed).
 def strict_rules() -> dict[str, tuple[Column, Column, bool]]:
+    """Strict conversions of kept metadata rows: column to (text is valid, value, null allowed)."""
     c = F.col
     return {
         "id": (casts.whole_number_ok(c("id")), c("id").try_cast("bigint"), True),

@@ -49,20 +49,18 @@ def fold_alt_titles(spark: SparkSession, folder: str) -> DataFrame:
     return folded.filter(F.col("alt_titles").isNotNull())
 
 
+# Alias targets in output order.
+ALIAS_ORDER = list(films.ALIAS_RULES)
+
+
 def merge_alias_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Alias keys of each film record resolved onto ten targets, as compact JSON text."""
     recs = films.film_record_map(tables.read_scraped(spark, folder))
     rec = F.col("rec")
     return recs.select(
         "src_pos",
-        *[F.to_json(R.alias_value(rec, films.ALIAS_RULES[t])).alias(name) for t, name in films.ALIAS_OUTPUT.items()],
-    ).select("src_pos", *[films.ALIAS_OUTPUT[t] for t in ALIAS_ORDER])
-
-
-ALIAS_ORDER = [
-    "Writer(s)", "Release date", "Producer(s)", "Composer(s)", "Production company(s)",
-    "Country", "Director", "Distributor", "Editor(s)", "Running time",
-]
+        *[F.to_json(R.alias_value(rec, films.ALIAS_RULES[t])).alias(films.ALIAS_OUTPUT[t]) for t in ALIAS_ORDER],
+    )
 
 
 def scraped_key_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,3 +173,28 @@ def rating_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("ratings"))
     total = F.sum("ratings").over(Window.partitionBy("rating_year"))
     return per_value.select("rating_year", "rating", "ratings", (F.col("ratings") / total).alias("share"))
+
+
+def director_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean rating per credited director over the reconciled films.
+
+    Each rating of a film counts once for every distinct director credited
+    on it, even when the film id appears in several reconciled rows.
+    Ratings are first reduced to a sum and a count per film, so the join
+    with the (film, director) pairs meets one row per film.
+    """
+    per_film = (
+        tables.read_ratings(spark, folder)
+        .filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movieId")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    directors = catalog.build_movies(spark, folder).select(
+        F.col("kaggle_id").alias("movieId"), F.explode(F.array_distinct("director")).alias("director")
+    ).filter(F.col("director").isNotNull() & F.col("movieId").isNotNull()).distinct()
+    joined = directors.join(per_film, "movieId")
+    return joined.groupBy("director").agg(
+        F.countDistinct("movieId").alias("films"),
+        F.sum("n").cast("bigint").alias("ratings"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+    )

@@ -63,3 +63,25 @@ def test_title_variant_cases(spark):
     df = spark.createDataFrame([(i, w, k) for i, (w, k) in enumerate(rows)], "i int, w string, k string")
     got = [r["kind"] for r in df.select("i", catalog.title_variant_kind(F.col("w"), F.col("k")).alias("kind")).orderBy("i").collect()]
     assert got == want
+
+
+def test_director_rating_profile(spark):
+    import duckdb
+
+    from marquee.plans import ratings
+
+    per_film = {}
+    for movie, r in duckdb.sql(f"select movieId, rating from '{FOLDER}/user_ratings.parquet'").fetchall():
+        if movie is not None and r is not None:
+            n, t = per_film.get(movie, (0, 0.0))
+            per_film[movie] = (n + 1, t + r)
+    pairs = {(row["kaggle_id"], d) for row in catalog.build_movies(spark, FOLDER).collect()
+             for d in (row["director"] or []) if d is not None and row["kaggle_id"] in per_film}
+    agg = {}
+    for film, d in pairs:
+        films_, n, t = agg.get(d, (set(), 0, 0.0))
+        films_.add(film)
+        agg[d] = (films_, n + per_film[film][0], t + per_film[film][1])
+    got = {r["director"]: (r["films"], r["ratings"], round(r["mean_rating"], 9))
+           for r in ratings.director_rating_profile(spark, FOLDER).collect()}
+    assert got == {d: (len(f), n, round(t / n, 9)) for d, (f, n, t) in agg.items()}

@@ -66,3 +66,24 @@ def as_array(value: Column) -> Column:
         F.when(schema == "STRING", F.array(F.variant_get(value, "$", "string")))
         .when(schema.startswith("ARRAY"), string_list(value))
     )
+
+
+# A "name" entry of a list-of-dict text written Python style, quoted either way:
+# {'name': 'Drama'} or {'name': "Children's"}.
+_NAME_SINGLE = r"""'name':\s*'((?:[^'\\]|\\.)*)'"""
+_NAME_DOUBLE = r"""'name':\s*"((?:[^"\\]|\\.)*)\""""
+
+
+def listed_names(text: Column) -> Column:
+    """The ``name`` values of list-of-dict text such as ``[{'id': 18, 'name': 'Drama'}]``.
+
+    Names quoted with double quotes come after those quoted with single
+    quotes; null text gives null.
+    """
+    return F.when(
+        text.isNotNull(),
+        F.concat(
+            F.regexp_extract_all(text, F.lit(_NAME_SINGLE), 1),
+            F.regexp_extract_all(text, F.lit(_NAME_DOUBLE), 1),
+        ),
+    )

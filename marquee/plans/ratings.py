@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.functions.casts import epoch_to_timestamp
+from marquee.functions.text import listed_names
 from marquee.operators import profile, reconcile
 from marquee.operators.ratings import count_by_keys
 from marquee.plans import catalog, films
@@ -198,3 +199,27 @@ def director_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("ratings"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
+
+
+def genre_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, ratings and mean rating per genre of the reconciled films.
+
+    Genre names are read from the metadata's list-of-dict text.  Each rating
+    of a film counts once for every distinct genre of that film id; ratings
+    are reduced to a sum and a count per film before the join.
+    """
+    per_film = (
+        tables.read_ratings(spark, folder)
+        .filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movieId")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    genres = catalog.build_movies(spark, folder).select(
+        F.col("kaggle_id").alias("movieId"), F.explode(F.array_distinct(listed_names(F.col("genres")))).alias("genre")
+    ).filter(F.col("movieId").isNotNull()).distinct()
+    joined = genres.join(per_film, "movieId")
+    return joined.groupBy("genre").agg(
+        F.countDistinct("movieId").alias("films"),
+        F.sum("n").cast("bigint").alias("ratings"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+    )

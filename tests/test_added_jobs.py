@@ -85,3 +85,39 @@ def test_director_rating_profile(spark):
     got = {r["director"]: (r["films"], r["ratings"], round(r["mean_rating"], 9))
            for r in ratings.director_rating_profile(spark, FOLDER).collect()}
     assert got == {d: (len(f), n, round(t / n, 9)) for d, (f, n, t) in agg.items()}
+
+
+def test_genre_rating_profile(spark):
+    import ast
+
+    import duckdb
+
+    from marquee.plans import ratings
+
+    per_film = {}
+    for movie, r in duckdb.sql(f"select movieId, rating from '{FOLDER}/user_ratings.parquet'").fetchall():
+        if movie is not None and r is not None:
+            n, t = per_film.get(movie, (0, 0.0))
+            per_film[movie] = (n + 1, t + r)
+    pairs = {(row["kaggle_id"], d["name"]) for row in catalog.build_movies(spark, FOLDER).collect()
+             if row["kaggle_id"] in per_film and row["genres"] for d in ast.literal_eval(row["genres"])}
+    agg = {}
+    for film, g in pairs:
+        films_, n, t = agg.get(g, (set(), 0, 0.0))
+        films_.add(film)
+        agg[g] = (films_, n + per_film[film][0], t + per_film[film][1])
+    got = {r["genre"]: (r["films"], r["ratings"], round(r["mean_rating"], 9))
+           for r in ratings.genre_rating_profile(spark, FOLDER).collect()}
+    assert got == {g: (len(f), n, round(t / n, 9)) for g, (f, n, t) in agg.items()}
+
+
+def test_listed_names(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.text import listed_names
+
+    rows = ["[{'id': 18, 'name': 'Drama'}, {'id': 35, 'name': 'Comedy'}]", "[]", None,
+            """[{'id': 10751, 'name': "Children's"}]"""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
+    got = [r["n"] for r in df.select("i", listed_names(F.col("t")).alias("n")).orderBy("i").collect()]
+    assert got == [["Drama", "Comedy"], [], None, ["Children's"]]

@@ -223,3 +223,26 @@ def genre_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("ratings"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
+
+
+def low_budget_hits(spark: SparkSession, folder: str, share: float = 0.25) -> DataFrame:
+    """Films in the lowest ``share`` of known budgets whose rating count is in the top ``share``.
+
+    The budget cut is the ``share`` quantile of positive budgets, the
+    ratings cut the ``1 - share`` quantile of rating counts over all
+    reconciled films (unrated films count 0).  Both are approximate
+    quantiles (rank error about 1e-4): an exact global quantile would merge
+    a map as large as the film table in one task.  The cuts are returned
+    with every row.
+    """
+    films_rated = catalog.movies_with_ratings(spark, folder).select(
+        "imdb_id", "kaggle_id", "title", "budget", "popularity",
+        sum((F.col(c) for c in films.RATING_COLUMNS), F.lit(0)).alias("ratings"),
+    )
+    budget_cut = films_rated.filter(F.col("budget") > 0).select(F.percentile_approx("budget", share, 10000)).scalar()
+    ratings_cut = films_rated.select(F.percentile_approx("ratings", 1.0 - share, 10000)).scalar()
+    hits = films_rated.filter((F.col("budget") > 0) & (F.col("budget") <= budget_cut) & (F.col("ratings") >= ratings_cut))
+    return hits.select(
+        "imdb_id", "kaggle_id", "title", "budget", "ratings", "popularity",
+        budget_cut.alias("budget_cut"), ratings_cut.cast("bigint").alias("ratings_cut"),
+    )

@@ -121,3 +121,22 @@ def test_listed_names(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
     got = [r["n"] for r in df.select("i", listed_names(F.col("t")).alias("n")).orderBy("i").collect()]
     assert got == [["Drama", "Comedy"], [], None, ["Children's"]]
+
+
+def test_low_budget_hits(spark):
+    from marquee.plans import films, ratings
+
+    rows = catalog.movies_with_ratings(spark, FOLDER).collect()
+    table = [(r["imdb_id"], r["kaggle_id"], r["budget"], sum(r[c] for c in films.RATING_COLUMNS)) for r in rows]
+    hits = ratings.low_budget_hits(spark, FOLDER).collect()
+    assert hits, "the tables hold low-budget films with many ratings"
+    budget_cut, ratings_cut = hits[0]["budget_cut"], hits[0]["ratings_cut"]
+    want = sorted((i, k) for i, k, b, n in table if b is not None and 0 < b <= budget_cut and n >= ratings_cut)
+    assert sorted((h["imdb_id"], h["kaggle_id"]) for h in hits) == want
+    budgets = sorted(b for _, _, b, _ in table if b is not None and b > 0)
+    counts = sorted(n for _, _, _, n in table)
+    tolerance = 0.01
+    assert sum(b < budget_cut for b in budgets) <= (0.25 + tolerance) * len(budgets)
+    assert sum(b <= budget_cut for b in budgets) >= (0.25 - tolerance) * len(budgets)
+    assert sum(n < ratings_cut for n in counts) <= (0.75 + tolerance) * len(counts)
+    assert sum(n <= ratings_cut for n in counts) >= (0.75 - tolerance) * len(counts)

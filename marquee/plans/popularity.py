@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,31 @@ def popularity_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return low.select(
         "imdb_id", "kaggle_id", "title", "budget", "probability", "predicted", "popular", "split"
     )
+
+
+def popularity_backtest(spark: SparkSession, folder: str, test_share: float = 0.2) -> DataFrame:
+    """The model trained on earlier releases and scored on the latest ``test_share`` of them.
+
+    The cut-off is the approximate ``1 - test_share`` quantile of known
+    release years; films before it train the model, films from it on are
+    scored.  One row: cut-off year, film counts, held-out AUC, accuracy and
+    the accuracy of always predicting the majority class.
+    """
+    data = labelled(film_features(catalog.build_movies(spark, folder))).filter(F.col("release_year") > 0).persist()
+    cut = data.select(F.percentile_approx("release_year", 1.0 - test_share, 10000)).first()[0]
+    train, test = data.filter(F.col("release_year") < cut), data.filter(F.col("release_year") >= cut)
+    scored = popularity_model(train).transform(test).persist()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="popular").evaluate(scored)
+    summary = scored.agg(
+        F.count(F.lit(1)).alias("test_films"),
+        F.avg((F.col("prediction") == F.col("popular")).cast("double")).alias("accuracy"),
+        F.avg("popular").alias("positive_share"),
+    ).first()
+    train_films = train.count()
+    data.unpersist()
+    scored.unpersist()
+    positive = summary["positive_share"] or 0.0
+    return spark.createDataFrame(
+        [(int(cut), train_films, summary["test_films"], float(auc), summary["accuracy"], max(positive, 1 - positive))],
+        "cut_year int, train_films bigint, test_films bigint, auc double, accuracy double, majority_accuracy double",
+    )

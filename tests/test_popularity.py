@@ -37,3 +37,15 @@ def test_real_tables_not_worse_than_majority(spark, sf001):
     out = popularity.popularity_prediction(spark, folder)
     assert out.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert out.filter(~(F.col("budget") > 0)).count() == 0
+
+
+def test_backtest_splits_by_release_year(spark, sf001):
+    import os
+
+    folder = os.path.join(os.path.dirname(sf001), "sf0.1")
+    row = popularity.popularity_backtest(spark, folder).first()
+    labelled = popularity.labelled(popularity.film_features(catalog.build_movies(spark, folder)))
+    dated = labelled.filter(F.col("release_year") > 0)
+    assert row["train_films"] == dated.filter(F.col("release_year") < row["cut_year"]).count()
+    assert row["test_films"] == dated.filter(F.col("release_year") >= row["cut_year"]).count()
+    assert 0 <= row["auc"] <= 1 and 0 <= row["accuracy"] <= 1 and 0.5 <= row["majority_accuracy"] <= 1

@@ -21,4 +21,8 @@ def cluster_settings(advisory_partition_mb: int = 256, broadcast_mb: int = 64) -
         "spark.sql.autoBroadcastJoinThreshold": f"{broadcast_mb}m",
         "spark.sql.shuffle.partitions": "4000",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (per-film counts) off the JVM heap, with incremental checkpoints.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

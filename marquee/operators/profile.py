@@ -49,9 +49,8 @@ def value_counts(df: DataFrame, cols: Sequence[str], keep_null: bool = True, as_
             return col(c)
         return F.to_json(col(c)) if dtype.startswith(("array", "map", "struct")) else col(c).cast("string")
 
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in cols])).alias("p")
-    ).select("p.*")
+    texts = df.select(*[text(c).alias(c) for c in cols])
+    pairs = texts.unpivot([], [col(c) for c in cols], "column_name", "value")
     if not keep_null:
         pairs = pairs.filter(F.col("value").isNotNull())
     return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))

@@ -117,18 +117,33 @@ def prefix_columns(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> D
     return df.toDF(*[c if c in exclude else prefix + c for c in df.columns])
 
 
-def slice_rows(df: DataFrame, order: str, start: int = 0, n: int = 5) -> DataFrame:
+def slice_rows(df: DataFrame, order: str, start: int = 0, n: int = 5, top_k_rows: int = 100_000) -> DataFrame:
     """Rows at 0-based positions ``start .. start+n-1`` in ``order``; a negative start counts from the end.
 
-    Planned as a top-k (``TakeOrderedAndProject``), so only ``|start| + n``
-    rows per partition ever leave the scan.
+    Near either end (at most ``top_k_rows`` rows to keep) the slice is a
+    top-k (``TakeOrderedAndProject``), so only that many rows per partition
+    leave the scan.  Deeper slices number every row with
+    :func:`row_positions` (a range-partitioned sort and per-partition
+    offsets) and filter on the position, so no task holds more than its
+    own partition.  ``order`` must be unique.
     """
     if n <= 0:
         return df.limit(0)
-    if start >= 0:
+    if start >= 0 and start + n <= top_k_rows:
         return df.orderBy(col(order)).offset(start).limit(n)
-    tail = df.orderBy(col(order).desc()).limit(-start)
-    return tail.orderBy(col(order)).limit(n)
+    if start < 0 and -start <= top_k_rows:
+        # Counted from the end, the slice holds ranks -start-n .. -start-1.
+        skip = max(-start - n, 0)
+        tail = df.orderBy(col(order).desc()).offset(skip).limit(-start - skip)
+        return tail.orderBy(col(order))
+    numbered = row_positions(df, [order], "__position")
+    if start < 0:
+        total = df.select(F.count(F.lit(1))).scalar()
+        first = total + F.lit(start)
+    else:
+        first = F.lit(start)
+    kept = numbered.filter((F.col("__position") >= first) & (F.col("__position") < first + F.lit(n)))
+    return kept.orderBy("__position").drop("__position")
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:

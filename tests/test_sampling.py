@@ -16,10 +16,16 @@ def positions():
     return [p for p, in duckdb.sql(f"select src_pos from '{FOLDER}/wiki_movies.parquet' order by src_pos").fetchall()]
 
 
-@pytest.mark.parametrize("start,n", [(0, 5), (100, 7), (-5, 5), (-3, 10), (235, 10), (10_000, 5)])
+def window(pos, start, n):
+    """Positions start .. start+n-1, a negative start counted from the end, clipped to the table."""
+    lo = start if start >= 0 else len(pos) + start
+    return pos[max(lo, 0):max(lo + n, 0)]
+
+
+@pytest.mark.parametrize("start,n", [(0, 5), (100, 7), (-5, 5), (-3, 10), (235, 10), (10_000, 5), (-300, 4), (-300, 100)])
 def test_slices(spark, start, n):
     pos = positions()
-    want = pos[start:start + n] if start >= 0 else pos[len(pos) + start:][:n]
+    want = window(pos, start, n)
     got = [r["src_pos"] for r in catalog.slice_records(spark, FOLDER, start, n).collect()]
     assert got == want
 
@@ -61,3 +67,13 @@ def test_wide_table(spark):
         rec = json.loads(text)
         want = tuple(None if rec.get(k) is None else json.dumps(rec[k], separators=(",", ":"), ensure_ascii=False) for k in keys)
         assert got[pos] == want
+
+
+@pytest.mark.parametrize("start,n", [(0, 5), (100, 7), (-5, 5), (-3, 10), (235, 10), (10_000, 5), (-300, 4), (-300, 100)])
+def test_deep_slices_match_top_k(spark, start, n):
+    from marquee.operators.tables import slice_rows
+
+    wiki = spark.read.parquet(f"{FOLDER}/wiki_movies.parquet").repartition(5)
+    top_k = [r["src_pos"] for r in slice_rows(wiki, "src_pos", start, n).collect()]
+    deep = [r["src_pos"] for r in slice_rows(wiki, "src_pos", start, n, top_k_rows=0).collect()]
+    assert top_k == deep == window(positions(), start, n)

@@ -146,19 +146,25 @@ def slice_rows(df: DataFrame, order: str, start: int = 0, n: int = 5, top_k_rows
     return kept.orderBy("__position").drop("__position")
 
 
-def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int, top_k_rows: int = 100_000) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, each equally likely, the same for one seed and input.
 
     Every row gets a seeded hash of its file and row position in the scan
-    (``_metadata``), independent of how the scan is split; the ``n``
-    smallest hashes win, planned as a bounded top-k.  ``df`` must be a
-    direct file scan so that ``_metadata`` is available.
+    (``_metadata``), independent of how the scan is split, and the ``n``
+    smallest hashes win.  Up to ``top_k_rows`` this is a bounded top-k;
+    larger samples number the rows in hash order with
+    :func:`row_positions` and keep the first ``n``, the same rows.  ``df``
+    must be a direct file scan so that ``_metadata`` is available.
     """
     key = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     ranked = df.withColumn("__key", key).withColumn("__file", F.col("_metadata.file_path")).withColumn(
         "__row", F.col("_metadata.row_index")
     )
-    return ranked.orderBy("__key", "__file", "__row").limit(n).drop("__key", "__file", "__row")
+    order = ["__key", "__file", "__row"]
+    if n <= top_k_rows:
+        return ranked.orderBy(*order).limit(n).drop(*order)
+    numbered = row_positions(ranked, order, "__position")
+    return numbered.filter(F.col("__position") < n).orderBy("__position").drop("__position", *order)
 
 
 def row_positions(df: DataFrame, order: Sequence[str], into: str = "position") -> DataFrame:

@@ -77,3 +77,12 @@ def test_deep_slices_match_top_k(spark, start, n):
     top_k = [r["src_pos"] for r in slice_rows(wiki, "src_pos", start, n).collect()]
     deep = [r["src_pos"] for r in slice_rows(wiki, "src_pos", start, n, top_k_rows=0).collect()]
     assert top_k == deep == window(positions(), start, n)
+
+
+def test_large_sample_path_draws_the_same_rows(spark):
+    from marquee.operators.tables import sample_rows
+
+    meta = spark.read.parquet(f"{FOLDER}/movie_metadata.parquet")
+    small = [tuple(r) for r in sample_rows(meta, 40, seed=9).collect()]
+    large = [tuple(r) for r in sample_rows(meta, 40, seed=9, top_k_rows=0).collect()]
+    assert small == large and len(small) == 40

@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
+def data_folder(name: str) -> str:
+    """A folder of test tables; the small dirty copy ``odd`` may be absent, and is then skipped."""
+    path = os.path.join(DATA_DIR, name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")
@@ -38,7 +46,7 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(DATA_DIR, "odd")
+    return data_folder("odd")
 
 
 @pytest.fixture()

@@ -1,7 +1,6 @@
 """Record jobs against plain-Python readings of their rules, over real tables."""
 
 import json
-import os
 import re
 from collections import Counter
 
@@ -9,12 +8,12 @@ import duckdb
 import pytest
 
 from marquee.plans import catalog, films, ratings
-from tests.conftest import DATA_DIR
+from tests.conftest import data_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    return os.path.join(DATA_DIR, request.param)
+    return data_folder(request.param)
 
 
 def raw(folder):

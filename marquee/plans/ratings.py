@@ -246,3 +246,28 @@ def low_budget_hits(spark: SparkSession, folder: str, share: float = 0.25) -> Da
         "imdb_id", "kaggle_id", "title", "budget", "ratings", "popularity",
         budget_cut.alias("budget_cut"), ratings_cut.cast("bigint").alias("ratings_cut"),
     )
+
+
+# Activity buckets by ratings per user: (label, lowest count, highest count or None).
+ACTIVITY_BUCKETS = [("1", 1, 1), ("2-10", 2, 10), ("11-100", 11, 100), ("over 100", 101, None)]
+
+
+def rating_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Raters and their ratings per activity bucket (ratings per user: 1, 2-10, 11-100, over 100).
+
+    Rows with a null user are left out.  Ratings are counted per user with a
+    partial aggregate, then per bucket over the (much smaller) user table.
+    """
+    per_user = (
+        tables.read_ratings(spark, folder)
+        .filter(F.col("userId").isNotNull())
+        .groupBy("userId")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    bucket = None
+    for label, lo, hi in ACTIVITY_BUCKETS:
+        cond = F.col("n") >= lo if hi is None else F.col("n").between(lo, hi)
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    return per_user.groupBy(bucket.alias("activity")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("ratings")
+    )

@@ -271,3 +271,22 @@ def rating_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     return per_user.groupBy(bucket.alias("activity")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("ratings")
     )
+
+
+def repeat_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """User and film pairs rated more than once: count, first and last value, seconds between.
+
+    First and last follow the rating time; at equal times the lower value
+    counts as first and the higher as last.  Rows with a null user, film or
+    rating are left out.  One partial aggregate per (user, film) pair.
+    """
+    r = tables.read_ratings(spark, folder).filter(
+        F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col("rating").isNotNull()
+    )
+    per_pair = r.groupBy("userId", "movieId").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.min_by("rating", F.struct("timestamp", "rating")).alias("first_rating"),
+        F.max_by("rating", F.struct("timestamp", "rating")).alias("last_rating"),
+        (F.max("timestamp") - F.min("timestamp")).alias("seconds_between"),
+    )
+    return per_pair.filter(F.col("ratings") > 1)

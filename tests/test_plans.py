@@ -20,7 +20,7 @@ JOBS = {
     ]},
     **{n: getattr(ratings, n) for n in [
         "rating_pivot", "rating_counts_long", "rating_histogram", "rating_summary_stats", "rating_quartiles_approx",
-        "ratings_timed", "orphan_ratings", "stage_counts", "rating_activity_by_year", "rating_activity_by_release_decade", "rating_value_drift", "rating_user_activity", "director_rating_profile", "genre_rating_profile", "low_budget_hits",
+        "ratings_timed", "orphan_ratings", "stage_counts", "rating_activity_by_year", "rating_activity_by_release_decade", "rating_value_drift", "rating_user_activity", "repeat_ratings", "director_rating_profile", "genre_rating_profile", "low_budget_hits",
     ]},
 }
 

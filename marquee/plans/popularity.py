@@ -70,8 +70,12 @@ def popularity_model(train: DataFrame):
 
 
 def scored_films(movies: DataFrame) -> DataFrame:
-    """All labelled films with ``probability`` and ``predicted``, and whether each was trained on."""
-    data = labelled(film_features(movies)).persist()
+    """All labelled films with ``probability`` and ``predicted``, and whether each was trained on.
+
+    Logistic regression caches its own training instances, so the input is
+    not persisted here and nothing stays cached after the job.
+    """
+    data = labelled(film_features(movies))
     model = popularity_model(data.filter(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(

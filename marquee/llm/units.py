@@ -49,9 +49,11 @@ def unit_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class UnitEncoder:
-    """Encodes batches of texts; keeps the ids of up to ``keep`` distinct units between batches."""
+    """Encodes batches of texts; keeps the ids of about ``keep`` distinct units between batches."""
 
-    def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], cut: bool = True, keep: int = 700_000):
+    AT_ONCE = 10_000  # the library's results take far more memory than the ids kept of them
+
+    def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], cut: bool = True, keep: int = 400_000):
         self.encode, self.cut, self.keep = encode, cut, keep
         self._clear()
 
@@ -62,14 +64,14 @@ class UnitEncoder:
     def _numbers(self, units: list[str]) -> np.ndarray:
         if len(self.number) > self.keep:
             self._clear()
-        new = [u for u in units if u not in self.number]
-        if new:
-            found = self.encode(new)
+        new, ids, begin = [u for u in units if u not in self.number], [self.ids], [self.begin]
+        for low in range(0, len(new), self.AT_ONCE):
+            found = self.encode(new[low : low + self.AT_ONCE])
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.ids = np.concatenate([self.ids, flat])
-            self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(sizes))
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum())))
+            begin.append(begin[-1][-1] + np.cumsum(sizes))
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        self.ids, self.begin = np.concatenate(ids), np.concatenate(begin)
         return np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -33,6 +33,9 @@ CITATION = r"\[\d+\]\s*"
 AUDIT_FORM_ONE = r"\$\d+\.?\d*\s*[mb]illion"
 AUDIT_FORM_TWO = r"\$\d{1,3}(?:,\d{3})+"
 
+# Factors by the first letter of the scale word; amounts without one count as written.
+SCALE_FACTORS = {"": 1.0, "m": 1e6, "b": 1e9}
+
 _UNI = "(?U)"
 _UNI_NOCASE = "(?iU)"
 
@@ -48,10 +51,9 @@ def strip_citations(text: Column) -> Column:
 
 
 def prepare_money_text(text: Column, citations: bool = False) -> Column:
-    """Text ready for matching: citations removed (optional), ranges collapsed."""
-    if citations:
-        text = strip_citations(text)
-    return collapse_ranges(text)
+    """Text ready for matching: ranges collapsed, then citations removed (optional)."""
+    collapsed = collapse_ranges(text)
+    return strip_citations(collapsed) if citations else collapsed
 
 
 def money_token(prepared: Column) -> Column:
@@ -60,17 +62,14 @@ def money_token(prepared: Column) -> Column:
 
 
 def token_to_dollars(token: Column) -> Column:
-    """Dollar value of a matched token: scaled times 1e6 or 1e9, grouped as written."""
-    is_million = token.rlike(_UNI_NOCASE + r"^\$\s*\d+\.?\d*\s*milli?on")
-    is_billion = token.rlike(_UNI_NOCASE + r"^\$\s*\d+\.?\d*\s*billi?on")
-    number = F.regexp_replace(token, _UNI + r"\$|\s|[a-zA-Z]", "").try_cast("double")
-    grouped = F.regexp_replace(token, _UNI + r"\$|,|\s", "")
-    grouped_value = F.when(grouped.rlike(r"^[0-9]+(\.[0-9]+)?$"), grouped.try_cast("double"))
-    return (
-        F.when(is_million, number * F.lit(1e6))
-        .when(is_billion, number * F.lit(1e9))
-        .otherwise(grouped_value)
-    )
+    """Dollar value of a matched amount: its figure times the factor of its scale word.
+
+    A figure that is not a number, such as ``1.234.567``, gives null.
+    """
+    figure = F.regexp_extract(token, _UNI + r"\d[\d.,]*", 0)
+    scale = F.lower(F.regexp_extract(token, r"(?i)\p{L}", 0))
+    factors = F.create_map(*[F.lit(x) for pair in SCALE_FACTORS.items() for x in pair])
+    return F.replace(figure, F.lit(","), F.lit("")).try_cast("double") * factors[scale]
 
 
 def parse_money(text: Column, citations: bool = False) -> Column:

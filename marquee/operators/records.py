@@ -114,12 +114,23 @@ def distinct_keys(df: DataFrame, rec: str = "rec") -> list[str]:
     return sorted(r["key"] for r in rows)
 
 
-def case_clashes(keys: Sequence[str]) -> list[list[str]]:
-    """Groups of keys that differ only by case; Spark resolves them as one column name."""
-    groups: dict[str, list[str]] = {}
-    for k in keys:
-        groups.setdefault(k.lower(), []).append(k)
-    return [g for g in groups.values() if len(g) > 1]
+def column_names(keys: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for each key that Spark can tell from the others.
+
+    Keys keep their text.  Spark ignores case in column names, so of keys that
+    differ only by case the first in code point order keeps its text and the
+    others get ``_2``, ``_3`` and so on; names already ``taken`` count as earlier.
+    """
+    used = {t.lower() for t in taken} | {k.lower() for k in keys}
+    seen, names = {t.lower() for t in taken}, {}
+    for k in sorted(keys):
+        name, number = k, 1
+        while name.lower() in (seen if number == 1 else seen | used):
+            number += 1
+            name = f"{k}_{number}"
+        names[k] = name
+        seen.add(name.lower())
+    return names
 
 
 def records_to_table(
@@ -127,15 +138,13 @@ def records_to_table(
 ) -> DataFrame:
     """One column per key holding the value as compact JSON text; absent keys and JSON null give null.
 
-    Column names are the keys exactly.  Keys that differ only by case give
-    columns that Spark cannot select by name apart; :func:`case_clashes`
-    reports them so callers can merge or rename first.
+    Columns are named by :func:`column_names`, so that the table can be written.
     """
     if keys is None:
         keys = distinct_keys(df, rec)
     r = F.col(rec)
     cols = [F.col(c) for c in keep]
-    for k in keys:
+    for k, name in column_names(keys, keep).items():
         v = r[k]
-        cols.append(F.when(~F.is_variant_null(v), F.to_json(v)).alias(k))
+        cols.append(F.when(~F.is_variant_null(v), F.to_json(v)).alias(name))
     return df.select(*cols)

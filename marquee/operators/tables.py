@@ -4,16 +4,18 @@ null filling, ordered slices and reproducible samples.
 Every operator is a plain ``DataFrame -> DataFrame`` function meant for
 ``DataFrame.transform``.  None moves a whole group or table through one task:
 the dedup is an aggregate with a map-side partial step, and slices and
-samples use bounded top-k plans.
+samples number only their key columns.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from marquee.sources.workspace import workspace
 
 
 def quote(name: str) -> str:
@@ -117,76 +119,49 @@ def prefix_columns(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> D
     return df.toDF(*[c if c in exclude else prefix + c for c in df.columns])
 
 
-def slice_rows(df: DataFrame, order: str, start: int = 0, n: int = 5, top_k_rows: int = 100_000) -> DataFrame:
+def slice_rows(df: DataFrame, order: str, start: int = 0, n: int = 5) -> DataFrame:
     """Rows at 0-based positions ``start .. start+n-1`` in ``order``; a negative start counts from the end.
 
-    Near either end (at most ``top_k_rows`` rows to keep) the slice is a
-    top-k (``TakeOrderedAndProject``), so only that many rows per partition
-    leave the scan.  Deeper slices number every row with
-    :func:`row_positions` (a range-partitioned sort and per-partition
-    offsets) and filter on the position, so no task holds more than its
-    own partition.  ``order`` must be unique.
+    Only the order column is numbered (:func:`row_positions`); the rows of the
+    slice are then looked up by it.  ``order`` must be unique.
     """
-    if n <= 0:
-        return df.limit(0)
-    if start >= 0 and start + n <= top_k_rows:
-        return df.orderBy(col(order)).offset(start).limit(n)
-    if start < 0 and -start <= top_k_rows:
-        # Counted from the end, the slice holds ranks -start-n .. -start-1.
-        skip = max(-start - n, 0)
-        tail = df.orderBy(col(order).desc()).offset(skip).limit(-start - skip)
-        return tail.orderBy(col(order))
-    numbered = row_positions(df, [order], "__position")
-    if start < 0:
-        total = df.select(F.count(F.lit(1))).scalar()
-        first = total + F.lit(start)
-    else:
-        first = F.lit(start)
-    kept = numbered.filter((F.col("__position") >= first) & (F.col("__position") < first + F.lit(n)))
-    return kept.orderBy("__position").drop("__position")
-
-
-def sample_rows(df: DataFrame, n: int, seed: int, top_k_rows: int = 100_000) -> DataFrame:
+    positions = row_positions(df, [order], "__position")
+    first = F.lit(start) if start >= 0 else positions.select(F.count(F.lit(1))).scalar() + F.lit(start)
+    kept = positions.filter((F.col("__position") >= first) & (F.col("__position") < first + F.lit(n)))
+    return df.join(kept, order).orderBy("__position").select(*[col(c) for c in df.columns])
+
+
+def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, each equally likely, the same for one seed and input.
 
     Every row gets a seeded hash of its file and row position in the scan
     (``_metadata``), independent of how the scan is split, and the ``n``
-    smallest hashes win.  Up to ``top_k_rows`` this is a bounded top-k;
-    larger samples number the rows in hash order with
-    :func:`row_positions` and keep the first ``n``, the same rows.  ``df``
-    must be a direct file scan so that ``_metadata`` is available.
+    smallest hashes win.  Only hashes and places are numbered; the rows are then
+    looked up by place.  ``df`` must be a direct file scan so that ``_metadata``
+    is available.
     """
-    key = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    ranked = df.withColumn("__key", key).withColumn("__file", F.col("_metadata.file_path")).withColumn(
-        "__row", F.col("_metadata.row_index")
-    )
-    order = ["__key", "__file", "__row"]
-    if n <= top_k_rows:
-        return ranked.orderBy(*order).limit(n).drop(*order)
-    numbered = row_positions(ranked, order, "__position")
-    return numbered.filter(F.col("__position") < n).orderBy("__position").drop("__position", *order)
+    place = {"__file": F.col("_metadata.file_path"), "__row": F.col("_metadata.row_index")}
+    placed = df.withColumns(place)
+    keyed = placed.select(F.xxhash64(F.lit(seed), "__file", "__row").alias("__key"), "__file", "__row")
+    kept = row_positions(keyed, ["__key", "__file", "__row"], "__position").filter(F.col("__position") < n)
+    return placed.join(kept, ["__file", "__row"]).orderBy("__position").select(*[col(c) for c in df.columns])
 
 
 def row_positions(df: DataFrame, order: Sequence[str], into: str = "position") -> DataFrame:
-    """Add the 0-based position of each row in ``order`` without a single-task window.
+    """The ``order`` columns of every row with its 0-based position, without a single-task window.
 
-    The frame is range-partitioned and sorted by ``order``; each partition
-    counts its rows, a small per-partition table turns the counts into
-    offsets, and every row adds its offset to its index inside the
-    partition.  ``order`` must be unique.
+    The columns are sorted once and checkpointed in the session's shared
+    folder.  Counts per partition and places within partitions both come from
+    that copy, so they always agree.  ``order`` must be unique.
     """
-    sorted_df = df.orderBy(*[col(c) for c in order])
-    indexed = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
-    )
-    indexed = indexed.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
-    counts = indexed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("__pid", "__offset")
-    # One row per partition of the sorted frame: bounded by the partition count.
-    joined = indexed.join(F.broadcast(offsets), "__pid")
-    return joined.withColumn(into, F.col("__offset") + F.col("__local")).drop("__pid", "__mid", "__local", "__offset")
+    workspace(df.sparkSession)
+    ranked = df.select(*[col(c) for c in order]).orderBy(*[col(c) for c in order])
+    ranked = ranked.withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__id", 33)
+    # One row per partition of the sorted copy, so the counts are few.
+    counts = sorted(ranked.groupBy(part).agg(F.count(F.lit(1))).collect())
+    before = itertools.accumulate((n for _, n in counts), initial=0)
+    offsets = df.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(counts, before)], "__part bigint, __before bigint")
+    within = F.col("__id") - F.shiftleft(F.col("__part"), 33)
+    joined = ranked.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+    return joined.select(*[col(c) for c in order], (F.col("__before") + within).alias(into))

@@ -5,6 +5,8 @@ returns a lazy DataFrame.  Nothing is computed until the caller acts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from marquee.sources import tables
 from marquee.sources.records import non_object_records, parse_record
 from marquee.sources.workspace import workspace
 
+log = logging.getLogger(__name__)
+
 # ------------------------------------------------------------ scraped records
 
 
@@ -64,8 +68,15 @@ def merge_alias_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scraped_key_values(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per scraped record and key, with the value as JSON text and its kind."""
+    """One row per scraped record and key, with the value as JSON text and its kind.
+
+    Records that are not JSON objects give no rows and are reported in the log;
+    :func:`non_object_scraped_records` lists them.
+    """
     raw = tables.read_scraped(spark, folder)
+    bad = non_object_records(raw)
+    if count := bad.count():
+        log.warning("%d scraped record(s) are not JSON objects; positions %s to %s", count, *bad.agg(F.min("src_pos"), F.max("src_pos")).first())
     return R.key_values(raw.select("src_pos", parse_record(F.col("record")).alias("rec")))
 
 
@@ -253,7 +264,8 @@ def clean_scraped_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_movie_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """Metadata without adult and corrupt rows, typed; fails on a value strict conversion rejects."""
+    """Metadata without adult and corrupt rows, typed; fails at once on a value strict conversion rejects."""
+    films.assert_metadata_convertible(tables.read_metadata(spark, folder))
     return films.clean_metadata(tables.read_metadata(spark, folder)).select(*films.CLEAN_METADATA_COLUMNS)
 
 
@@ -265,7 +277,13 @@ def pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """The reconciled 31-column film table."""
+    """The reconciled 31-column film table; fails at once on a kept metadata row with a bad value."""
+    films.assert_metadata_convertible(tables.read_metadata(spark, folder))
+    return reconciled_films(spark, folder)
+
+
+def reconciled_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The film table for audits, which read few columns: a bad metadata value only fails where it is read."""
     return films.reconciled(films.kept_pairs(pairs(spark, folder)))
 
 
@@ -439,14 +457,15 @@ CREDIT_ROLES = ["director", "writers", "producers", "composers", "cinematography
 
 
 def film_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Films per credited name and role over the reconciled table; a name counts once per film."""
-    movies = build_movies(spark, folder)
+    """Films per credited name and role over the reconciled table; a name counts once per IMDb id."""
+    movies = reconciled_films(spark, folder)
     credits = movies.select(
+        "imdb_id",
         F.explode(
             F.array(*[F.struct(F.lit(r).alias("role"), F.array_distinct(F.col(r)).alias("names")) for r in CREDIT_ROLES])
         ).alias("c")
-    ).select("c.role", F.explode("c.names").alias("name"))
-    return credits.filter(F.col("name").isNotNull()).groupBy("role", "name").agg(F.count(F.lit(1)).alias("films"))
+    ).select("imdb_id", "c.role", F.explode("c.names").alias("name"))
+    return credits.filter(F.col("name").isNotNull()).groupBy("role", "name").agg(F.count_distinct("imdb_id").alias("films"))
 
 
 def _spaced(title):

@@ -29,7 +29,7 @@ from marquee.functions import text as T
 from marquee.operators import records as R
 from marquee.operators import reconcile
 from marquee.operators.ratings import HALF_STEPS, pivot_counts, rating_label
-from marquee.operators.tables import dedup_keep_first, filter_flag, filter_out_of_domain, zero_filled_from
+from marquee.operators.tables import dedup_keep_first, fill_nulls, filter_flag, filter_out_of_domain, zero_filled_from
 from marquee.sources.records import parse_record
 
 # A film record has a director key and a link key and no episode count.
@@ -353,7 +353,7 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
 def movies_with_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every film with ten zero-filled rating-count columns; ratings of unknown films add nothing."""
     counts = rating_counts(ratings)
-    joined = reconcile.join_left_lookup(movies, counts, "kaggle_id", "movieId")
+    joined = fill_nulls(reconcile.join_left_lookup(movies, counts, "kaggle_id", "movieId"), 0, RATING_COLUMNS)
     return joined.select(
-        *MOVIE_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in RATING_COLUMNS]
+        *MOVIE_COLUMNS, *RATING_COLUMNS
     )

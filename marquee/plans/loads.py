@@ -8,11 +8,10 @@ no target it writes to a new folder under the session's shared workspace
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalog, films
+from marquee.plans import catalog
 from marquee.sources import sinks, tables
 from marquee.sources.workspace import run_folder
 
@@ -53,37 +52,36 @@ def movies_upsert(spark: SparkSession, batch: DataFrame, target: sinks.FolderTar
     return sinks.read_table(spark, target, MOVIES)
 
 
-WITH_RATINGS = "movies_with_ratings"
-
-
 def movies_with_ratings_write(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the films-with-ratings table under a folder, replacing earlier output.
-
-    The table is written as a new base segment of a folder table, so earlier
-    output stops counting the moment the write commits and no file is deleted.
-    """
-    target = sinks.FolderTarget(path or run_folder(spark, "output"))
-    sinks.reload_table(catalog.movies_with_ratings(spark, folder), target, WITH_RATINGS)
-    return sinks.read_table(spark, target, WITH_RATINGS)
+    """Write the films-with-ratings table as a plain Parquet folder, replacing earlier output of this job."""
+    path = path or run_folder(spark, "output")
+    sinks.replace_output(catalog.movies_with_ratings(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def load_ratings(
-    spark: SparkSession, folder: str, target: sinks.FolderTarget, load_id: str = "ratings", batch_rows: int = 1_000_000
+    spark: SparkSession, folder: str, target, load_id: str | None = None, batch_rows: int = 1_000_000
 ) -> sinks.LoadResult:
     """Append the whole ratings log to table ``ratings`` in batches of at most ``batch_rows`` rows.
 
-    A rerun with the same ``load_id`` skips the groups already committed.
+    Every call loads the log once more, unless ``load_id`` names an earlier load
+    into a folder target: then the groups it committed are skipped.  A database
+    commits each partition on its own, so a load that failed there is to be
+    repeated into an emptied table.
     """
-    paths = tables.read_ratings(spark, folder).inputFiles()
-    result = sinks.bulk_load(spark, paths, target, RATINGS, load_id, batch_rows=batch_rows)
+    ratings = tables.read_ratings(spark, folder)
+    if isinstance(target, sinks.JdbcTarget):
+        result = sinks.timed_load(ratings, target, RATINGS)
+    else:
+        result = sinks.bulk_load(spark, ratings.inputFiles(), target, RATINGS, load_id, batch_rows=batch_rows)
     log.info("loaded %d rows into %s in %.1f s", result.rows, RATINGS, result.seconds)
     return result
 
 
-def ratings_load(spark: SparkSession, folder: str, target=None) -> DataFrame:
-    """Copy the ratings log into table ``ratings`` and return the table read back."""
+def ratings_load(spark: SparkSession, folder: str, target=None, load_id: str | None = None) -> DataFrame:
+    """Copy the ratings log into table ``ratings`` and return the table read back; ``load_id`` resumes a stopped load."""
     target = _target(spark, target)
-    load_ratings(spark, folder, target)
+    load_ratings(spark, folder, target, load_id)
     return sinks.read_table(spark, target, RATINGS)
 
 
@@ -107,17 +105,19 @@ def movie_data_prep(
     Strict metadata conversions are checked over all kept rows before any
     write, so a bad value fails the job with nothing written.  The film
     table is appended (or replaced with ``reload``); ratings are appended in
-    bounded batches.  Elapsed seconds are logged per table.
+    bounded batches.  Elapsed seconds are logged per table.  A target that can't
+    take both tables is refused before any write.
     """
     target = _target(spark, target)
-    films.assert_metadata_convertible(tables.read_metadata(spark, folder))
+    if not isinstance(target, (sinks.FolderTarget, sinks.JdbcTarget)):
+        raise TypeError(f"a {type(target).__name__} can't hold the film and ratings tables")
     movies = catalog.build_movies(spark, folder)
     write = sinks.reload_table if reload else sinks.append_table
     movie_load = sinks.timed_load(movies, target, MOVIES, write)
     log.info("loaded %d rows into %s in %.1f s", movie_load.rows, MOVIES, movie_load.seconds)
-    rating_load = load_ratings(spark, folder, target, load_id=f"ratings-{uuid.uuid4().hex[:12]}")
+    rating_load = load_ratings(spark, folder, target)
     if with_ratings_path:
-        sinks.reload_table(catalog.movies_with_ratings(spark, folder), sinks.FolderTarget(with_ratings_path), WITH_RATINGS)
+        movies_with_ratings_write(spark, folder, with_ratings_path)
     return spark.createDataFrame(
         [(MOVIES, movie_load.rows), (RATINGS, rating_load.rows)], "table_name string, rows_loaded bigint"
     )

@@ -8,7 +8,7 @@ rating value before it meets anything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,9 +16,11 @@ from marquee.functions.casts import epoch_to_timestamp
 from marquee.functions.text import listed_names
 from marquee.operators import profile, reconcile
 from marquee.operators.ratings import count_by_keys
+from marquee.operators.tables import filter_not_null
 from marquee.plans import catalog, films
 from marquee.sources import tables
 from marquee.sources.records import parse_record
+from marquee.sources.workspace import run_folder
 
 
 def rating_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +62,7 @@ def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    known = catalog.build_movies(spark, folder).select(F.col("kaggle_id").alias("movieId"))
+    known = catalog.reconciled_films(spark, folder).select(F.col("kaggle_id").alias("movieId"))
     return per_film.join(known, "movieId", "left_anti")
 
 
@@ -176,53 +178,45 @@ def rating_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     return per_value.select("rating_year", "rating", "ratings", (F.col("ratings") / total).alias("share"))
 
 
-def director_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings and mean rating per credited director over the reconciled films.
+def _rating_profile(spark: SparkSession, folder: str, names: Column, into: str) -> DataFrame:
+    """Films, ratings and mean rating per name, with unrated films counted and their ratings 0.
 
-    Each rating of a film counts once for every distinct director credited
-    on it, even when the film id appears in several reconciled rows.
-    Ratings are first reduced to a sum and a count per film, so the join
-    with the (film, director) pairs meets one row per film.
+    Ratings are first reduced to a sum and a count per film, so the join with
+    the (film, name) pairs meets one row per film.
     """
     per_film = (
-        tables.read_ratings(spark, folder)
-        .filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+        filter_not_null(filter_not_null(tables.read_ratings(spark, folder), "movieId"), "rating")
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     )
-    directors = catalog.build_movies(spark, folder).select(
-        F.col("kaggle_id").alias("movieId"), F.explode(F.array_distinct("director")).alias("director")
-    ).filter(F.col("director").isNotNull() & F.col("movieId").isNotNull()).distinct()
-    joined = directors.join(per_film, "movieId")
-    return joined.groupBy("director").agg(
-        F.countDistinct("movieId").alias("films"),
-        F.sum("n").cast("bigint").alias("ratings"),
+    pairs = catalog.reconciled_films(spark, folder).select(
+        F.col("kaggle_id").alias("movieId"), F.explode(F.array_distinct(names)).alias(into)
+    )
+    pairs = filter_not_null(filter_not_null(pairs, into), "movieId").distinct()
+    return pairs.join(per_film, "movieId", "left").groupBy(into).agg(
+        F.count(F.lit(1)).alias("films"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("ratings"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
 
 
+def director_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, ratings and mean rating per credited director over the reconciled films.
+
+    Each rating of a film counts once for every distinct director credited on
+    it, even when the film id appears in several reconciled rows.  A director
+    with unrated films only has 0 ratings and no mean.
+    """
+    return _rating_profile(spark, folder, F.col("director"), "director")
+
+
 def genre_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Films, ratings and mean rating per genre of the reconciled films.
 
-    Genre names are read from the metadata's list-of-dict text.  Each rating
-    of a film counts once for every distinct genre of that film id; ratings
-    are reduced to a sum and a count per film before the join.
+    Genre names are read from the metadata's list-of-dict text.  Each rating of a
+    film counts once for every distinct genre of that film id.
     """
-    per_film = (
-        tables.read_ratings(spark, folder)
-        .filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("movieId")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    )
-    genres = catalog.build_movies(spark, folder).select(
-        F.col("kaggle_id").alias("movieId"), F.explode(F.array_distinct(listed_names(F.col("genres")))).alias("genre")
-    ).filter(F.col("movieId").isNotNull()).distinct()
-    joined = genres.join(per_film, "movieId")
-    return joined.groupBy("genre").agg(
-        F.countDistinct("movieId").alias("films"),
-        F.sum("n").cast("bigint").alias("ratings"),
-        (F.sum("total") / F.sum("n")).alias("mean_rating"),
-    )
+    return _rating_profile(spark, folder, listed_names(F.col("genres")), "genre")
 
 
 def low_budget_hits(spark: SparkSession, folder: str, share: float = 0.25) -> DataFrame:
@@ -239,6 +233,10 @@ def low_budget_hits(spark: SparkSession, folder: str, share: float = 0.25) -> Da
         "imdb_id", "kaggle_id", "title", "budget", "popularity",
         sum((F.col(c) for c in films.RATING_COLUMNS), F.lit(0)).alias("ratings"),
     )
+    # Written once in the shared folder: the two cuts and the rows all read it.
+    path = run_folder(spark, "films_rated")
+    films_rated.write.parquet(path)
+    films_rated = spark.read.schema(films_rated.schema).parquet(path)
     budget_cut = films_rated.filter(F.col("budget") > 0).select(F.percentile_approx("budget", share, 10000)).scalar()
     ratings_cut = films_rated.select(F.percentile_approx("ratings", 1.0 - share, 10000)).scalar()
     hits = films_rated.filter((F.col("budget") > 0) & (F.col("budget") <= budget_cut) & (F.col("ratings") >= ratings_cut))

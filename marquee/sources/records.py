@@ -131,5 +131,5 @@ def read_scraped_arrays(spark: SparkSession, paths: str | list[str], report=log.
     """
     bad = [r["file"] for r in bad_array_files(spark, paths).collect()]
     if bad:
-        report(f"{len(bad)} file(s) do not hold a JSON array: {', '.join(sorted(bad)[:20])}")
+        report(f"{len(bad)} file(s) do not hold a JSON array: {', '.join(sorted(bad))}")
     return with_source_positions(read_json_arrays(spark, paths))

@@ -11,12 +11,10 @@ FOLDER = os.path.join(DATA_DIR, "sf0.1")
 
 
 def test_film_credit_counts(spark):
-    want = Counter()
-    for row in catalog.build_movies(spark, FOLDER).collect():
-        for role in catalog.CREDIT_ROLES:
-            for name in set(row[role] or []):
-                if name is not None:
-                    want[(role, name)] += 1
+    rows = catalog.build_movies(spark, FOLDER).collect()
+    assert len({r["imdb_id"] for r in rows}) < len(rows), "some films have two metadata rows"
+    credits = {(role, name, r["imdb_id"]) for r in rows for role in catalog.CREDIT_ROLES for name in r[role] or [] if name is not None}
+    want = Counter((role, name) for role, name, _ in credits)
     got = {(r["role"], r["name"]): r["films"] for r in catalog.film_credit_counts(spark, FOLDER).collect()}
     assert got == dict(want)
 
@@ -76,15 +74,16 @@ def test_director_rating_profile(spark):
             n, t = per_film.get(movie, (0, 0.0))
             per_film[movie] = (n + 1, t + r)
     pairs = {(row["kaggle_id"], d) for row in catalog.build_movies(spark, FOLDER).collect()
-             for d in (row["director"] or []) if d is not None and row["kaggle_id"] in per_film}
+             for d in (row["director"] or []) if d is not None}
+    assert any(film not in per_film for film, _ in pairs), "some films have no ratings"
     agg = {}
     for film, d in pairs:
         films_, n, t = agg.get(d, (set(), 0, 0.0))
         films_.add(film)
-        agg[d] = (films_, n + per_film[film][0], t + per_film[film][1])
-    got = {r["director"]: (r["films"], r["ratings"], round(r["mean_rating"], 9))
+        agg[d] = (films_, n + per_film.get(film, (0, 0))[0], t + per_film.get(film, (0, 0))[1])
+    got = {r["director"]: (r["films"], r["ratings"], r["mean_rating"] and round(r["mean_rating"], 9))
            for r in ratings.director_rating_profile(spark, FOLDER).collect()}
-    assert got == {d: (len(f), n, round(t / n, 9)) for d, (f, n, t) in agg.items()}
+    assert got == {d: (len(f), n, round(t / n, 9) if n else None) for d, (f, n, t) in agg.items()}
 
 
 def test_genre_rating_profile(spark):
@@ -100,15 +99,15 @@ def test_genre_rating_profile(spark):
             n, t = per_film.get(movie, (0, 0.0))
             per_film[movie] = (n + 1, t + r)
     pairs = {(row["kaggle_id"], d["name"]) for row in catalog.build_movies(spark, FOLDER).collect()
-             if row["kaggle_id"] in per_film and row["genres"] for d in ast.literal_eval(row["genres"])}
+             if row["genres"] for d in ast.literal_eval(row["genres"])}
     agg = {}
     for film, g in pairs:
         films_, n, t = agg.get(g, (set(), 0, 0.0))
         films_.add(film)
-        agg[g] = (films_, n + per_film[film][0], t + per_film[film][1])
-    got = {r["genre"]: (r["films"], r["ratings"], round(r["mean_rating"], 9))
+        agg[g] = (films_, n + per_film.get(film, (0, 0))[0], t + per_film.get(film, (0, 0))[1])
+    got = {r["genre"]: (r["films"], r["ratings"], r["mean_rating"] and round(r["mean_rating"], 9))
            for r in ratings.genre_rating_profile(spark, FOLDER).collect()}
-    assert got == {g: (len(f), n, round(t / n, 9)) for g, (f, n, t) in agg.items()}
+    assert got == {g: (len(f), n, round(t / n, 9) if n else None) for g, (f, n, t) in agg.items()}
 
 
 def test_listed_names(spark):

@@ -64,6 +64,6 @@ def test_flagship_scans_are_pruned_and_filtered(spark, sf0001):
 
 
 def test_popularity_scoring_stays_on_the_jvm(spark, sf0001):
-    text = plan_text(popularity.scored_films(catalog.build_movies(spark, sf0001)))
+    text = plan_text(popularity.scored_films(popularity.rated_films(spark, sf0001)))
     for node in FORBIDDEN:
         assert node not in text

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from marquee.plans import catalog, popularity
+from marquee.plans import popularity
 
 
 def test_model_learns_a_known_rule(spark):
@@ -14,7 +14,7 @@ def test_model_learns_a_known_rule(spark):
         pop = 50.0 if (budget > 5e7 and collection) else 1.0 + (i % 5) / 100
         rows.append((f"tt{i:07d}", i, f"film {i}", budget, pop, 100.0, None, collection, [], [], "en", "[]"))
     schema = (
-        "imdb_id string, kaggle_id bigint, title string, budget double, popularity double, runtime double, "
+        "imdb_id string, kaggle_id bigint, title string, budget double, ratings double, runtime double, "
         "release_date date, belongs_to_collection string, starring array<string>, country array<string>, "
         "original_language string, genres string"
     )
@@ -28,7 +28,7 @@ def test_real_tables_not_worse_than_majority(spark, sf001):
     import os
 
     folder = os.path.join(os.path.dirname(sf001), "sf0.1")
-    scored = popularity.scored_films(catalog.build_movies(spark, folder))
+    scored = popularity.scored_films(popularity.rated_films(spark, folder))
     test = scored.filter(F.col("split") == "test")
     acc, share = test.select(
         F.avg((F.col("predicted") == F.col("popular")).cast("double")), F.avg("popular")
@@ -44,7 +44,7 @@ def test_backtest_splits_by_release_year(spark, sf001):
 
     folder = os.path.join(os.path.dirname(sf001), "sf0.1")
     row = popularity.popularity_backtest(spark, folder).first()
-    labelled = popularity.labelled(popularity.film_features(catalog.build_movies(spark, folder)))
+    labelled = popularity.labelled(popularity.film_features(popularity.rated_films(spark, folder)))
     dated = labelled.filter(F.col("release_year") > 0)
     assert row["train_films"] == dated.filter(F.col("release_year") < row["cut_year"]).count()
     assert row["test_films"] == dated.filter(F.col("release_year") >= row["cut_year"]).count()

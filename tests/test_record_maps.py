@@ -75,7 +75,7 @@ def test_json_lines_keep_source_positions(spark, scratch_dir, sf001):
     from marquee.sources.records import read_json_lines
 
     wiki = spark.read.parquet(f"{sf001}/wiki_movies.parquet")
-    ranked = row_positions(wiki, ["src_pos"])
+    ranked = wiki.join(row_positions(wiki, ["src_pos"]), "src_pos")
     out = os.path.join(scratch_dir, "lines")
     # Files split by position ranges, lines in position order inside each file.
     ranked.repartitionByRange(4, "position").sortWithinPartitions("position").select("record").write.text(out)

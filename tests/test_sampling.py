@@ -2,10 +2,15 @@
 
 import json
 import os
+import tempfile
 
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
+from marquee.operators.records import column_names
+from marquee.operators.tables import row_positions, sample_rows, slice_rows
 from marquee.plans import catalog, ratings
 from tests.conftest import DATA_DIR
 
@@ -61,28 +66,35 @@ def test_wide_table(spark):
     raw = duckdb.sql(f"select src_pos, record from '{FOLDER}/wiki_movies.parquet'").fetchall()
     keys = sorted({k for _, t in raw for k in json.loads(t)})
     wide = catalog.scraped_wide_table(spark, FOLDER)
-    assert wide.columns == ["src_pos"] + keys
-    got = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert len(wide.columns) == len(keys) + 1 == len({c.lower() for c in wide.columns})
+    path = tempfile.mkdtemp(prefix="marquee-run-") + "/wide"
+    wide.write.parquet(path)
+    got = {r[0]: tuple(r[1:]) for r in spark.read.parquet(path).select("src_pos", *[f"`{c}`" for c in wide.columns[1:]]).collect()}
     for pos, text in raw:
         rec = json.loads(text)
         want = tuple(None if rec.get(k) is None else json.dumps(rec[k], separators=(",", ":"), ensure_ascii=False) for k in keys)
         assert got[pos] == want
 
 
-@pytest.mark.parametrize("start,n", [(0, 5), (100, 7), (-5, 5), (-3, 10), (235, 10), (10_000, 5), (-300, 4), (-300, 100)])
-def test_deep_slices_match_top_k(spark, start, n):
-    from marquee.operators.tables import slice_rows
+def test_column_names_differ_beyond_case():
+    names = column_names(["b", "a", "A", "A_2", "src_pos"], ["src_pos"])
+    assert names == {"A": "A", "A_2": "A_2", "a": "a_3", "b": "b", "src_pos": "src_pos_2"}
 
-    wiki = spark.read.parquet(f"{FOLDER}/wiki_movies.parquet").repartition(5)
-    top_k = [r["src_pos"] for r in slice_rows(wiki, "src_pos", start, n).collect()]
-    deep = [r["src_pos"] for r in slice_rows(wiki, "src_pos", start, n, top_k_rows=0).collect()]
-    assert top_k == deep == window(positions(), start, n)
 
+@pytest.fixture(scope="module")
+def large_table(spark):
+    """300,000 wide rows in mixed order, more than one partition holds after any shuffle."""
+    path = tempfile.mkdtemp(prefix="marquee-run-") + "/large"
+    rows = spark.range(300_000).select((F.col("id") * 7919 % 300_007).alias("k"), *[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256).alias(f"c{i}") for i in range(4)])
+    rows.repartition(16).write.parquet(path)
+    return spark.read.parquet(path)
 
-def test_large_sample_path_draws_the_same_rows(spark):
-    from marquee.operators.tables import sample_rows
 
-    meta = spark.read.parquet(f"{FOLDER}/movie_metadata.parquet")
-    small = [tuple(r) for r in sample_rows(meta, 40, seed=9).collect()]
-    large = [tuple(r) for r in sample_rows(meta, 40, seed=9, top_k_rows=0).collect()]
-    assert small == large and len(small) == 40
+def test_positions_slices_and_samples_of_a_large_table(spark, large_table):
+    keys = sorted(r.k for r in large_table.select("k").collect())
+    numbered = row_positions(large_table, ["k"])
+    assert sorted((r.position, r.k) for r in numbered.collect()) == list(enumerate(keys))
+    assert [r.k for r in slice_rows(large_table, "k", 150_000, 10).collect()] == keys[150_000:150_010]
+    assert [r.k for r in slice_rows(large_table, "k", -200_000, 3).collect()] == keys[100_000:100_003]
+    drawn = [r.k for r in sample_rows(large_table, 150_000, seed=1).select("k").collect()]
+    assert len(drawn) == len(set(drawn)) == 150_000 and set(drawn) <= set(keys)

@@ -83,9 +83,11 @@ class Codec:
 
     def _checked(self, units: list[str]) -> list[list[int]]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        wanted = self.reference.encode(units, num_threads=1)
-        self.differing += sum(a != b for a, b in zip(ids, wanted))
-        return wanted
+        for i, wanted in enumerate(self.reference.encode(units, num_threads=1)):
+            if ids[i] != wanted:
+                self.differing += 1
+                ids[i] = wanted
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text begins in them (and the last ends)."""

@@ -1,8 +1,8 @@
 """Find licence notices in texts and report how much of a template they match.
 
 Word runs of all templates are hashed and winnowed into an inverted index.  A
-text whose own winnowed runs hit the index is aligned with the template around
-the hit, within a narrow band, so that changed, missing and added words are
+text with a run that hits the index is aligned with the template around the
+hit, within a narrow band, so that changed, missing and added words are
 tolerated and the exact span is known.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import words as W
 
-#: Notices by SPDX identifier.
+#: Notices by SPDX identifier; the last one reserves all rights and has no identifier there.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License",
@@ -37,9 +37,10 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 
-_RUN, _WINDOW, _BAND = 3, 2, 4
+_RUN, _BAND = 3, 4
 _APART = np.zeros(256, bool)
 _APART[:128] = [not chr(i).isalnum() for i in range(128)]
 
@@ -68,7 +69,7 @@ class Index:
         texts = W.split(pa.array([t for texts in templates.values() for t in texts]), _APART)
         words = W.word_codes(texts, lower=True)
         runs, fits = W.window_codes(words, _RUN), W.window_fits(texts, _RUN)
-        at = np.flatnonzero(fits)  # every run of a template, so that each winnowed run of a text can meet it
+        at = _winnowed(runs, fits)
         owner = texts.owner()[at]
         order = np.argsort(runs[at], kind="stable")
         where = np.stack([owner, at - texts.first[owner]], 1)[order]
@@ -100,7 +101,7 @@ def find_in(texts: W.Texts, index: Index, coverage: float) -> list[list[dict]]:
     runs = W.window_codes(words, _RUN)
     if not len(runs):
         return out
-    at = _winnowed(runs, W.window_fits(texts, _RUN))
+    at = np.flatnonzero(W.window_fits(texts, _RUN))
     low, high = np.searchsorted(index.codes, runs[at]), np.searchsorted(index.codes, runs[at], side="right")
     points, tried, found = None, set(), {}
     for place, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.llm import words as W
+from marquee.llm.tables import saved
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_distinct_words"]
 
@@ -155,13 +156,16 @@ def fit_rules(measured: DataFrame, labels: DataFrame, most_rows: int = 20_000, i
     """Learn rules from the labelled rows of ``measure(docs, id_column)``.
 
     ``labels`` has the id and ``quality``, 0 for low and 1 for good; rows without
-    either are left out.  At most ``most_rows`` labelled rows, the first by a hash
-    of the id, go to the driver, where the rules are grown.  No labels, no rules.
+    either are left out.  At most ``most_rows`` distinct labelled rows, the first by
+    a hash, go to the driver, where the rules are grown.  No labels, no rules.
     """
     known = labels.select(F.col(id_column).alias("id"), "quality").where("id IS NOT NULL AND quality IS NOT NULL").distinct()
     shares = [F.expr(e).alias(c) for c, e in SHARES.items()]
-    rows = measured.join(known, F.col(f"row.{id_column}") == F.col("id")).select("id", "quality", *shares)
-    rows = rows.orderBy(F.xxhash64("id"), "id", "quality", *SHARES).limit(most_rows).collect()
+    rows = measured.join(known, F.col(f"row.{id_column}") == F.col("id")).select("id", "quality", *shares).distinct()
+    rows = saved(rows.withColumn("place", F.xxhash64("*") / 2.0**64 + 0.5), "labelled")
+    # Sorting sends the first rows of every partition to the driver, so most others are left out before.
+    likely = 1.1 * most_rows / max(1, rows.count())
+    rows = rows.where(F.col("place") <= likely).orderBy("place", "id", "quality", *SHARES).limit(most_rows).collect()
     if not rows:
         return []
     return learn_rules({c: np.array([r[c] for r in rows], float) for c in SHARES}, np.array([r.quality == 0 for r in rows]), **options)

@@ -1,4 +1,4 @@
-"""Readers for the three raw inputs of the film catalogue job.
+"""Readers for the raw inputs of the film catalogue jobs.
 
 A *source folder* holds one Parquet file or folder per table, named
 ``<table>.parquet``.  Only the columns a query selects are read: Catalyst
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCRAPED = "wiki_movies"
 METADATA = "movie_metadata"
 RATINGS = "user_ratings"
+RATING_LOG = "rating_log"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,3 +36,8 @@ def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings log: ``userId, movieId, rating, timestamp``."""
     return read_table(spark, folder, RATINGS)
+
+
+def read_rating_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings with their place of arrival: ``log_pos, userId, movieId, rating, timestamp``."""
+    return read_table(spark, folder, RATING_LOG)

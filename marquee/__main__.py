@@ -3,8 +3,8 @@
     python -m marquee JOB SOURCE_FOLDER OUTPUT_FOLDER
     python -m marquee movie_data_prep SOURCE_FOLDER TARGET_FOLDER [--reload]
 
-``SOURCE_FOLDER`` holds ``wiki_movies``, ``movie_metadata`` and
-``user_ratings`` as Parquet.  A job's result is written to ``OUTPUT_FOLDER``
+``SOURCE_FOLDER`` holds ``wiki_movies``, ``movie_metadata``, ``user_ratings``
+and, for ``late_ratings``, ``rating_log`` as Parquet.  A job's result is written to ``OUTPUT_FOLDER``
 as Parquet; the folder must not exist yet.  ``movie_data_prep`` loads the
 ``movies`` and ``ratings`` tables into ``TARGET_FOLDER`` and prints the rows
 loaded per table.  Session settings come from ``spark-submit`` or the
@@ -18,11 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marquee.plans import catalog, loads, popularity, ratings
+from marquee.plans import audience, catalog, loads, matching, popularity, ratings, recommendations
 from marquee.sources.sinks import FolderTarget
 from marquee.streaming import jobs as streams
 
-MODULES = [catalog, ratings, loads, popularity, streams]
+MODULES = [catalog, ratings, audience, matching, loads, popularity, recommendations, streams]
 
 
 def find_job(name: str):

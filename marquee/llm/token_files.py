@@ -115,7 +115,7 @@ def _encoder(tokenizer_file: str) -> UnitEncoder:
     """One encoder for all tasks of a Python worker, so that they share the units seen."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return UnitEncoder(lambda x: [e.ids for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)], can_cut(tokenizer))
+    return UnitEncoder(lambda x: [e.ids for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)], can_cut(tokenizer), keep=700_000)
 
 
 def _write(tokenizer_file: str, end_id: int, shard_tokens: int):

@@ -8,6 +8,7 @@ tolerated and the exact span is known.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,28 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import words as W
+from marquee.llm.license_notices import notices
 
-#: Notices by SPDX identifier; the last one reserves all rights and has no identifier there.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
-        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
-    ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "released under the GNU General Public License, version 3"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
-}
+#: Notices by SPDX identifier.
+TEMPLATES = notices()
 
 _RUN, _BAND = 3, 4
 _APART = np.zeros(256, bool)
@@ -56,10 +39,14 @@ def _winnowed(runs: np.ndarray, fits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Winnowed runs of the templates: sorted codes with the template and place of each."""
+    """Winnowed runs of the templates: sorted codes with the template and place of each.
+
+    ``needed`` holds the codes of the phrases in braces of each template, as bytes.
+    """
 
     names: list[str]
     words: list[np.ndarray]
+    needed: list[list[bytes]]
     codes: np.ndarray
     where: np.ndarray
 
@@ -73,7 +60,16 @@ class Index:
         owner = texts.owner()[at]
         order = np.argsort(runs[at], kind="stable")
         where = np.stack([owner, at - texts.first[owner]], 1)[order]
-        return cls(names, np.split(words, texts.first[1:-1]), runs[at][order], where)
+        needed = [[W.word_codes(W.split(pa.array([p]), _APART), lower=True).tobytes() for p in re.findall(r"\{(.*?)\}", t)] for texts_ in templates.values() for t in texts_]
+        return cls(names, np.split(words, texts.first[1:-1]), needed, runs[at][order], where)
+
+    def may_match(self, template: int, text: np.ndarray, coverage: float) -> bool:
+        """Whether ``text`` has the needed phrases and enough of the template's words, in any order."""
+        codes = text.tobytes()
+        if not all(phrase in codes for phrase in self.needed[template]):
+            return False
+        words, there = self.words[template].tolist(), set(text.tolist())
+        return sum(word in there for word in words) >= coverage * len(words)
 
 
 def align(template: np.ndarray, text: np.ndarray, band: int = _BAND) -> tuple[int, int, int]:
@@ -112,15 +108,17 @@ def find_in(texts: W.Texts, index: Index, coverage: float) -> list[list[dict]]:
                 continue
             tried.add((text, template, start))
             begin, stop = max(start, int(texts.first[text])), min(place - offset + len(index.words[template]) + _BAND, int(texts.first[text + 1]))
+            if not index.may_match(template, words[begin:stop], coverage):
+                continue
             own = np.concatenate([np.zeros(begin - start, np.uint64), words[begin:stop]])
             matched, first, last = align(index.words[template], own)
             share = matched / len(index.words[template])
-            if share >= coverage:
-                found.setdefault(text, []).append((-share, -matched, start + first, start + last, index.names[template]))
+            if share >= coverage and index.may_match(template, own[first : last + 1], coverage):
+                found.setdefault(text, []).append((-matched, -share, start + first, start + last, index.names[template]))
     for text, matches in found.items():
         points = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80)) if points is None else points
         zero, taken = points[texts.starts[text]], []
-        for share, _, first, last, name in sorted(matches):
+        for _, share, first, last, name in sorted(matches):
             if all(last < a or first > b for a, b in taken):
                 taken.append((first, last))
                 out[text].append({"license": name, "coverage": -share, "start": int(points[texts.begin[first]] - zero), "end": int(points[texts.end[last]] - zero)})
@@ -131,8 +129,9 @@ def find_in(texts: W.Texts, index: Index, coverage: float) -> list[list[dict]]:
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, coverage: float = 0.8, id_column: str = "doc_id") -> DataFrame:
     """Each document's id and ``matches``: licence, share of the template's words found, start and end in code points.
 
-    Case and punctuation don't matter.  A template needs three words or more.
-    Where matches overlap, the one that covers most of its template stays.  Null
+    Case and punctuation don't matter.  A template needs three words or more; those
+    in braces must be in the text, next to each other.  Where matches overlap, the
+    one with most words stays, as it is the most specific.  Null
     and empty texts have none; null ids and repeated rows are kept.
     """
     index = Index.build(templates)

@@ -1,8 +1,10 @@
 """Find personal data with boosted trees over candidate spans, in Spark expressions alone.
 
 Strict patterns find what is certain: e-mail addresses, IP addresses, card
-numbers and international phone numbers.  A loose pattern proposes everything
-that resembles them.  Format and context of each proposal fall into a few bins;
+numbers and international phone numbers.  Several looser patterns propose
+everything that resembles them, and their proposals may overlap, so a number is
+seen on its own even where a strict pattern runs on into its neighbour.
+Format and context of each proposal fall into a few bins;
 trees boosted on the counts of these bins learn which proposals look like certain
 ones, and a threshold per format, set to find nearly all certain ones again,
 selects further spans.  So a mistyped card number next to good ones is found too.
@@ -33,9 +35,22 @@ _VALID = {
     "phone": "char_length(translate(m.value, '+ ().-', '')) BETWEEN 10 AND 15",
 }
 _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-_LOOSE = r"(?<![^\s@])[^\s@]++@[^\s@]++|\+?\(?[0-9](?:[\x20().-]{0,2}[0-9])++"
-
-#: Kinds of proposals by format, and the bins that the trees see.
+_QUAD = r"(?![0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]))"
+
+#: Patterns that propose spans, with the characters that they need: mailboxes, dotted hosts, card and
+#: phone numbers in their usual groups, and any run of digits and separators that stays out of IP addresses.
+_PROPOSED = [
+    (r"(?<![^\s@])[^\s@]++@[^\s@]++", "@"),
+    (PATTERNS["ip"], "."),
+    (
+        r"(?<![0-9])(?<![0-9][.])[0-9]{4}(?:[\x20.-]?[0-9]{4}){3}(?![0-9])|(?<![0-9])(?<![0-9][.])[0-9]{4}[\x20.-]?[0-9]{6}[\x20.-]?[0-9]{5}(?![0-9])"
+        r"|\+[0-9]{10,15}(?![0-9])|\+[0-9]{1,3}[\x20.-]?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
+        "",
+    ),
+    (rf"(?<![0-9])(?<![0-9][.])\+?\(?{_QUAD}[0-9](?:[0-9]|[\x20().-]{{1,2}}{_QUAD}[0-9])++", ""),
+]
+
+#: Formats of proposals, and the bins that the trees see.
 _FORMAT = "CASE WHEN contains(m.value, '@') THEN 'mailbox' WHEN m.value RLIKE '[.][0-9]+[.][0-9]+[.]' THEN 'host' WHEN m.value LIKE '+%' OR digits < 13 THEN 'line' ELSE 'number' END"
 FORMATS = ["mailbox", "host", "line", "number"]
 BINS = {
@@ -84,10 +99,20 @@ def certain_spans(text: str) -> str:
 
 
 def proposals(text: str, certain: str) -> str:
-    """SQL for everything that resembles personal data: place, format, bins, and whether it holds a certain span (by kind)."""
+    """SQL for everything that resembles personal data: place, format, bins, and whether it is known.
+
+    ``certain`` says that a certain span of the same format is there; ``valid``, that the
+    proposal by itself passes the check of its format.
+    """
     bins = ", ".join(f"'{name}', {sql}" for name, sql in BINS.items())
-    fields = f"named_struct('start', m.start, 'end', m.end, 'format', {_FORMAT}, 'certain', exists({certain}, c -> c.start < m.end AND m.start < c.end), {bins})"
-    return f"transform({matches(text, _LOOSE)}, m -> {let('digits', 'char_length(regexp_replace(m.value, r' + chr(39) + '[^0-9]' + chr(39) + ', ' + chr(39) * 2 + '))', fields)})"
+    address = f"CASE WHEN translate(m.value, '.0123456789', '') = '' THEN {_VALID['ip']} ELSE false END"
+    valid = f"CASE format WHEN 'host' THEN {address} WHEN 'number' THEN {_VALID['card']} WHEN 'line' THEN m.value LIKE '+%' AND {_VALID['phone']} ELSE false END"
+    known = f"""CASE format WHEN 'mailbox' THEN m.value RLIKE '[A-Za-z0-9._%+-]@[A-Za-z0-9-]+[.][A-Za-z0-9-]' WHEN 'host' THEN {address}
+        ELSE exists(numbers, c -> c.start < m.end AND m.start < c.end AND c.kind = IF(format = 'number', 'card', 'phone')) END"""
+    fields = f"named_struct('start', m.start, 'end', m.end, 'format', format, 'certain', {known}, 'valid', {valid}, {bins})"
+    each = let("digits", "char_length(regexp_replace(m.value, r'[^0-9]', ''))", let("format", _FORMAT, fields))
+    found = f"concat({', '.join(matches(text, pattern, needed) for pattern, needed in _PROPOSED)})"
+    return let("numbers", f"filter({certain}, c -> c.kind IN ('card', 'phone'))", f"transform({found}, m -> {each})")
 
 
 def examine(docs: DataFrame, *columns: str) -> DataFrame:
@@ -146,7 +171,7 @@ def learn_selection(examined: DataFrame, recall: float = 0.95, least: float = 0.
     highest score that finds ``recall`` of its certain spans again, with a chance
     of ``least`` or more; a format without certain spans selects nothing.
     """
-    cells = examined.select(F.explode("proposals").alias("p")).groupBy("p.format", *(f"p.{b}" for b in BINS)).agg(F.count("*").alias("n"), F.count_if("p.certain").alias("known"))
+    cells = examined.select(F.explode("proposals").alias("p")).groupBy("p.format", *(f"p.{b}" for b in BINS)).agg(F.count("*").alias("n"), F.count_if(F.col("p.certain") | F.col("p.valid")).alias("known"))
     cells = sorted(cells.collect())
     if not cells:
         return "false"
@@ -165,19 +190,24 @@ def learn_selection(examined: DataFrame, recall: float = 0.95, least: float = 0.
 
 
 def selected_spans(selection: str) -> Column:
-    """All spans of an examined document: the certain ones, and selected proposals that overlap none of them."""
-    more = f"transform(filter(proposals, p -> NOT p.certain AND {selection}), p -> named_struct('kind', p.format, 'start', p.start, 'end', p.end))"
+    """All spans of an examined document: the certain ones, and valid or selected proposals with a part that no span before them covers."""
+    more = f"transform(filter(proposals, p -> NOT p.certain AND (p.valid OR {selection})), p -> named_struct('kind', p.format, 'start', p.start, 'end', p.end))"
     order = f"array_position(array({', '.join(repr(k) for k in [*PATTERNS, *FORMATS])}), s.kind)"
-    spans = f"transform(concat(certain, {more}), s -> named_struct('start', s.start, 'place', {order}, 'end', s.end, 'kind', s.kind))"
-    return F.expr(f"CAST(transform(array_sort({spans}), s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end)) AS {SPANS})")
+    sorted_ = f"array_sort(transform(concat(certain, more), s -> named_struct('start', s.start, 'place', {order}, 'back', -s.end, 'end', s.end, 'kind', s.kind)))"
+    kept = f"""aggregate({sorted_}, named_struct('reach', 0L, 'spans', CAST(array() AS {SPANS})),
+        (a, s) -> named_struct('reach', greatest(a.reach, s.end), 'spans', IF(s.place > {len(PATTERNS)} AND s.end <= a.reach, a.spans,
+            concat(a.spans, array(named_struct('kind', s.kind, 'start', s.start, 'end', s.end))))),
+        a -> a.spans)"""
+    return F.expr(let("more", more, f"IF(size(more) = 0, CAST(certain AS {SPANS}), {kept})"))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Each document's id and ``spans`` of personal data: kind, start and end (exclusive) in code points.
 
     Certain kinds are ``email``, ``ip``, ``card`` and ``phone``; ``mailbox``, ``host``,
-    ``line`` and ``number`` are spans that the learned model adds.  Null and empty
-    texts have none; null ids and repeated rows are kept.
+    ``line`` and ``number`` are proposals that pass the check of their format or that
+    the learned model adds.  Null and empty texts have none; null ids and repeated
+    rows are kept.
     """
     examined = saved(examine(docs, id_column), "proposals")
     return examined.select(f"row.{id_column}", selected_spans(learn_selection(examined)).alias("spans"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import licenses, mix, near, personal, pieces, quality, repeats, secrets, token_files, topk
+from marquee.llm import audit, infill, licenses, mix, near, personal, pieces, quality, repeats, secrets, simhash, token_files, topk
 from marquee.llm.tables import saved
 from marquee.sources.workspace import run_folder
 
@@ -92,3 +92,34 @@ def unrepeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere too."""
     rest = repeats.remove_repeated_passages(_documents(spark, folder), length=35)
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every possible order, per language.
+
+    They drop short texts (A), those with few different words (B), many
+    capitals (C) or symbols (D), and copies of an earlier document (E).
+    """
+    conditions = {
+        "A": F.expr("n_words < 100"),
+        "B": F.expr("100 * n_distinct_words < 80 * n_words"),
+        "C": F.expr("100 * n_capitals > 10 * n_chars"),
+        "D": F.expr("n_symbols > 0"),
+    }
+    outcomes = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    failed = audit.failures(_documents(spark, folder), labels, conditions, "E", outcomes)
+    return audit.interactions(failed, [*conditions, "E"], {"good": "good_lost", "toxic": "toxic_lost"})
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text rebuilt from it."""
+    made = infill.restored(infill.fill_in_middle(_documents(spark, folder)))
+    counts = ["doc_id", "n", "form", "prefix_chars", "middle_chars"]
+    return made.select(*counts, F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near ones that it belongs to."""
+    groups = simhash.near_fingerprints(_documents(spark, folder))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

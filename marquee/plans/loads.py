@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import catalog
 from marquee.sources import sinks, tables
+from marquee.sources.streams import stream_table
 from marquee.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -62,10 +63,11 @@ def movies_with_ratings_write(spark: SparkSession, folder: str, path: str | None
 def load_ratings(
     spark: SparkSession, folder: str, target, load_id: str | None = None, batch_rows: int = 1_000_000
 ) -> sinks.LoadResult:
-    """Append the whole ratings log to table ``ratings`` in batches of at most ``batch_rows`` rows.
+    """Append the whole ratings log to table ``ratings`` in files of at most ``batch_rows`` rows.
 
-    Every call loads the log once more, unless ``load_id`` names an earlier load
-    into a folder target: then the groups it committed are skipped.  A database
+    A batch takes a few input files per task slot.  Every call loads the log once
+    more, unless ``load_id`` names an earlier load into a folder target: then the
+    batches that it committed are skipped.  A database
     commits each partition on its own, so a load that failed there is to be
     repeated into an emptied table.
     """
@@ -73,7 +75,9 @@ def load_ratings(
     if isinstance(target, sinks.JdbcTarget):
         result = sinks.timed_load(ratings, target, RATINGS)
     else:
-        result = sinks.bulk_load(spark, ratings.inputFiles(), target, RATINGS, load_id, batch_rows=batch_rows)
+        files = max(64, 4 * spark.sparkContext.defaultParallelism)
+        arriving = stream_table(spark, tables.table_path(folder, tables.RATINGS), ratings.schema, files)
+        result = sinks.bulk_load(arriving, target, RATINGS, load_id, batch_rows)
     log.info("loaded %d rows into %s in %.1f s", result.rows, RATINGS, result.seconds)
     return result
 

@@ -2,8 +2,8 @@
 
 Spark's CSV reader takes the header of the first file and binds every other
 file by position, which silently mixes columns when files list them in
-different orders.  :func:`read_text_csv` first reads each file's header
-line in one distributed pass, groups files by header, reads each group with
+different orders.  :func:`read_text_csv` first reads the header line of each
+file, groups files by header, reads each group with
 its own header and unions the groups by column name.  Quoted fields may
 hold line breaks and doubled quotes; empty fields and the given null tokens
 become null, and a short row gets nulls for its missing fields.
@@ -12,22 +12,28 @@ become null, and a short row gets nulls for its missing fields.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """First line of each file, keyed by file path (one row per file reaches the driver)."""
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("ord"),
-        "value",
-    )
-    first = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min_by("value", "ord").alias("header"))
-    return {r["file"]: r["header"] for r in first.collect()}
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """First line of each file, keyed by file path; only the start of each file is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def first_line(file: str) -> tuple[str, str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(path.getFileSystem(conf).open(path), "UTF-8"))
+        try:
+            return path.toString(), reader.readLine() or ""
+        finally:
+            reader.close()
+
+    files = spark.read.text(list(paths)).inputFiles()
+    with ThreadPoolExecutor(32) as pool:  # the time goes into opening files
+        return dict(pool.map(first_line, files))
 
 
 def read_text_csv(

@@ -8,8 +8,12 @@ the threshold asks for.  The pairs that remain are verified on their shingles.
 
 One R-tree over a whole corpus would compare each document with every other of
 its size, so documents are first routed: those that share a key made of three
-minimum hashes land in one cell, and each cell gets its own tree.  Enough keys
-are used that a pair at the threshold meets with a chance of all but 1e-10.
+minimum hashes land in one bucket, and each bucket gets its own tree.  Enough
+keys are used that a pair at the threshold meets with a chance of all but 1e-10.
+
+Buckets hold count vectors, no texts.  Pages that share a template may meet in
+many buckets, but most of them are too far apart there.  Only those that are near
+enough form cells, whose texts are then read and compared.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import words as W
@@ -30,6 +34,10 @@ _MINIMA_PER_KEY = 3
 _MISSED = 1e-10
 #: A tile of a large cell holds about so many shingles and documents; two tiles meet in one task.
 TILE_SHINGLES, TILE_DOCUMENTS = 1_000_000, 4_000
+#: A tile of a large bucket holds about so many points.
+TILE_POINTS = 20_000
+
+_GROUPS = 64
 
 
 def shingle_sets(texts: W.Texts, size: int) -> list[np.ndarray]:
@@ -47,6 +55,29 @@ def shingle_sets(texts: W.Texts, size: int) -> list[np.ndarray]:
     return out
 
 
+def group_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each set fall into each group."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    group = (np.concatenate([*sets, np.zeros(0, np.uint64)]) % np.uint64(_GROUPS)).astype(np.int64)
+    return np.bincount(owner * _GROUPS + group, minlength=len(sets) * _GROUPS).reshape(-1, _GROUPS)
+
+
+_MANY = 2**16 - 1
+
+
+def _packed_points(points: np.ndarray) -> pa.Array:
+    data = np.minimum(points, _MANY).astype(np.uint16)
+    limits = np.arange(len(points) + 1, dtype=np.int32) * data.itemsize * _GROUPS
+    return pa.Array.from_buffers(pa.binary(), len(points), [None, pa.py_buffer(limits), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _points(packed: pa.Array) -> np.ndarray:
+    """Count vectors; a count too large to be stored stands for any number, so that no bound falls too low."""
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint16).reshape(-1, _GROUPS).astype(np.int64)
+    data[data == _MANY] = 2**40
+    return data
+
+
 def _sketch(size: int, keys: int):
     rng = np.random.default_rng(7)
     seeds, factors = rng.integers(1, 2**63, (2, keys * _MINIMA_PER_KEY)).astype(np.uint64)
@@ -71,8 +102,8 @@ def _sketch(size: int, keys: int):
                 limits = np.append(0, np.cumsum(np.where(counts > 0, keys, 0))).astype(np.int32)
                 yield pa.record_batch(
                     [part.column("row_id"), part.column("row_key"), pa.array(counts), pa.array(code.view(np.int64), mask=counts == 0),
-                     pa.ListArray.from_arrays(pa.array(limits), pa.array(routes[full].ravel().view(np.int64)))],
-                    ["row_id", "row_key", "n_shingles", "set_code", "routes"],
+                     pa.ListArray.from_arrays(pa.array(limits), pa.array(routes[full].ravel().view(np.int64))), _packed_points(group_counts(sets))],
+                    ["row_id", "row_key", "n_shingles", "set_code", "routes", "point"],
                 )
 
     return run
@@ -116,6 +147,83 @@ class CountTree:
         return self.order[at]
 
 
+    def take(self, point: np.ndarray, size: int) -> np.ndarray:
+        """Like ``search``, but each row is found once only; branches without rows left are skipped."""
+        if not hasattr(self, "left"):
+            self.left = [np.ones(len(highs), bool) for highs, _ in self.levels]
+        at = np.flatnonzero(self.left[-1])
+        for depth in range(len(self.levels) - 1, -1, -1):
+            highs, least = self.levels[depth]
+            overlap = np.minimum(highs[at], point).sum(1)
+            at = at[(100 + self.percent) * overlap >= self.percent * (size + least[at])]
+            if depth:
+                at = (at[:, None] * self.FAN + np.arange(self.FAN)).ravel()
+                at = at[at < len(self.left[depth - 1])]
+                at = at[self.left[depth - 1][at]]
+        if len(at):
+            self.left[0][at] = False
+            for depth in range(1, len(self.left)):
+                below = self.left[depth - 1]
+                self.left[depth] = np.logical_or.reduceat(below, np.arange(0, len(below), self.FAN))
+        return self.order[at]
+
+
+def near_points(points: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of points that connect all whose bound meets the threshold, directly or through others."""
+    tree, found, open_ = CountTree(points, sizes, percent), [], []
+    reached = np.zeros(len(points), bool)
+    for start in range(len(points)):
+        if reached[start]:
+            continue
+        open_.append(start)
+        while open_:
+            row = open_.pop()
+            for other in tree.take(points[row], sizes[row]).tolist():
+                if not reached[other] and other != start:
+                    open_.append(other)
+                    found.append((row, other))
+                reached[other] = True
+    return found
+
+
+def _near(percent: int):
+    """Link documents of each bucket whose count vectors are near enough; rows of a bucket arrive one after the other."""
+
+    def links(codes: np.ndarray, sizes: np.ndarray, points: np.ndarray, limits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        members = np.diff(limits)
+        bucket = np.repeat(np.arange(len(members)), members)
+        at = np.flatnonzero(members[bucket] <= CountTree.FAN)
+        for step in range(1, CountTree.FAN):  # small buckets are one leaf each: all at once, row by next row
+            at = at[at + step < len(bucket)]
+            at = at[bucket[at] == bucket[at + step]]
+            overlap = np.minimum(points[at], points[at + step]).sum(1)
+            near = at[(100 + percent) * overlap >= percent * (sizes[at] + sizes[at + step])]
+            left.append(codes[near])
+            right.append(codes[near + step])
+        for b in np.flatnonzero(members > CountTree.FAN).tolist():
+            own = slice(limits[b], limits[b + 1])
+            if pairs := near_points(points[own], sizes[own], percent):
+                a, b = codes[own][np.array(pairs).T]
+                left.append(a)
+                right.append(b)
+        yield pa.record_batch([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None  # the last bucket of a batch may go on in the next
+        for batch in batches:
+            rows = [batch.column(c).to_numpy() for c in ("route", "tile", "set_code", "n")] + [_points(batch.column("point"))]
+            rows = [np.concatenate(both) for both in zip(waiting, rows)] if waiting else rows
+            route, tile = rows[:2]
+            limits = np.concatenate([[0], np.flatnonzero((route[1:] != route[:-1]) | (tile[1:] != tile[:-1])) + 1])
+            yield from links(*rows[2:], limits)
+            waiting = [r[limits[-1] :] for r in rows]
+        if waiting:
+            yield from links(*waiting[2:], np.array([0, len(waiting[0])]))
+
+    return run
+
+
 def link_sets(sets: list[np.ndarray], percent: int, groups: int = 64) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets linked directly or through others."""
     sizes = np.array([len(s) for s in sets])
@@ -167,6 +275,14 @@ def _link(size: int, percent: int):
     return run
 
 
+def _meetings(code: Column, count: Column) -> Column:
+    """Tiles that a document enters, if its group is split into ``count`` parts: one with each other part."""
+    own = F.pmod(F.xxhash64(code), count).cast("int")
+    others = F.filter(F.sequence(F.lit(0), count - 1), lambda t: t != own)
+    meetings = F.transform(others, lambda t: F.least(t, own).cast("long") * count + F.greatest(t, own))
+    return F.when(count == 1, F.array(F.lit(0).cast("long"))).otherwise(meetings)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """Put documents whose shingle sets have a Jaccard similarity of ``percent`` or more into groups.
 
@@ -180,20 +296,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     keys = math.ceil(math.log(_MISSED) / math.log(1 - (percent / 100) ** _MINIMA_PER_KEY)) if percent < 100 else 0
     texts = docs.select(F.xxhash64(id_column, "text").alias("row_key"), F.col(id_column).alias("row_id"), "text")
     kind = dict(texts.dtypes)["row_id"]
-    sketches = saved(texts.mapInArrow(_sketch(shingle_words, keys), f"row_id {kind}, row_key long, n_shingles long, set_code long, routes array<long>"), "sketches")
+    sketches = saved(texts.mapInArrow(_sketch(shingle_words, keys), f"row_id {kind}, row_key long, n_shingles long, set_code long, routes array<long>, point binary"), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_code").agg(
-        F.min("row_id").alias("smallest"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("routes").alias("routes"))
+        F.min("row_id").alias("smallest"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("routes").alias("routes"), F.first("point").alias("point"))
     sets = saved(sets, "sets")
     routes = sets.select("set_code", F.explode("routes").alias("route"))
-    hubs = routes.groupBy("route").agg(F.min("set_code").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    cells = saved(components(routes.join(hubs, "route").where("set_code <> hub").select("set_code", "hub")), "cells")
+    shared = routes.groupBy("route").agg(F.ceil(F.count("*") / TILE_POINTS).cast("int").alias("parts"), F.count("*").alias("members")).where("members > 1")
+    bucketed = routes.join(shared, "route").withColumn("tile", F.explode(_meetings(F.col("set_code"), F.col("parts"))))
+    bucketed = bucketed.join(sets.select("set_code", "n", "point"), "set_code").select("route", "tile", "set_code", "n", "point")
+    bucketed = bucketed.repartition("route", "tile").sortWithinPartitions("route", "tile")
+    cells = saved(components(bucketed.mapInArrow(_near(percent), "a long, b long")), "cells")
 
-    routed = cells.withColumnRenamed("node", "set_code").join(sets.drop("routes"), "set_code")
+    routed = cells.withColumnRenamed("node", "set_code").join(sets.drop("routes", "point"), "set_code")
     tiles = routed.groupBy("component").agg(F.ceil(F.greatest(F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_DOCUMENTS)).cast("int").alias("count"))
-    own = F.pmod(F.xxhash64("set_code"), F.col("count")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("count") - 1), lambda t: t != own)
-    meetings = F.transform(others, lambda t: F.least(t, own).cast("long") * F.col("count") + F.greatest(t, own))
-    meetings = F.when(F.col("count") == 1, F.array(F.lit(0).cast("long"))).otherwise(meetings)
+    meetings = _meetings(F.col("set_code"), F.col("count"))
     placed = routed.join(tiles, "component").select("row_key", "set_code", "component", F.explode(meetings).alias("tiles"))
     met = texts.select("row_key", "text").join(placed, "row_key").repartition("component", "tiles").sortWithinPartitions("component", "tiles")
     groups = components(met.mapInArrow(_link(shingle_words, percent), "a long, b long"))

@@ -114,8 +114,10 @@ class Shard:
 def _encoder(tokenizer_file: str) -> UnitEncoder:
     """One encoder for all tasks of a Python worker, so that they share the units seen."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return UnitEncoder(lambda x: [e.ids for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)], can_cut(tokenizer), keep=700_000)
+    special = tokenizer.get_added_tokens_decoder().values()
+    cut = can_cut(tokenizer) and not any(t.lstrip or t.rstrip or t.single_word for t in special)
+    encode = tokenizer.encode_batch_fast
+    return UnitEncoder(lambda x: [e.ids for e in encode(x, add_special_tokens=False)], cut, 700_000, [t.content for t in special])
 
 
 def _write(tokenizer_file: str, end_id: int, shard_tokens: int):

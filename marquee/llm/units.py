@@ -9,6 +9,7 @@ numpy.  The result equals encoding each whole text.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -49,12 +50,15 @@ def unit_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class UnitEncoder:
-    """Encodes batches of texts; keeps the ids of about ``keep`` distinct units between batches."""
+    """Encodes batches of texts; keeps the ids of about ``keep`` distinct units between batches.
+
+    No text is cut inside one of the strings in ``whole``, such as special tokens.
+    """
 
     AT_ONCE = 10_000  # the library's results take far more memory than the ids kept of them
 
-    def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], cut: bool = True, keep: int = 400_000):
-        self.encode, self.cut, self.keep = encode, cut, keep
+    def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], cut: bool = True, keep: int = 400_000, whole: Sequence[str] = ()):
+        self.encode, self.cut, self.keep, self.whole = encode, cut, keep, [w.encode() for w in whole]
         self._clear()
 
     def _clear(self) -> None:
@@ -80,6 +84,10 @@ class UnitEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         begin = unit_starts(data, starts) if self.cut else np.unique(starts[starts < len(data)])
+        for word in self.whole if self.cut else ():
+            at = np.array([m.start() for m in re.finditer(re.escape(word), data)], np.int64)
+            inside = np.searchsorted(at, begin) > np.searchsorted(at + len(word), begin, side="right")
+            begin = begin[~inside | np.isin(begin, np.concatenate([at, starts]))]
         limits = pa.py_buffer(np.append(begin, len(data)).astype(np.int64))
         units = pa.Array.from_buffers(pa.large_string(), len(begin), [None, limits, pa.py_buffer(data)]).dictionary_encode()
         which = self._numbers(units.dictionary.to_pylist())[units.indices.to_numpy()]

@@ -19,11 +19,12 @@ SPACE_BYTES = b" \t\n\v\f\r"
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACE_BYTES)] = True
-_BYTE_CODE = np.random.default_rng(20240607).integers(1, 2**63, 256).astype(np.uint64)
+#: A code is a pair of polynomials of the bytes, modulo a prime each (modulo 2**64, patterned texts would collide).
+_PRIMES = (2**31 - 1, 2**31 - 19)
+_BASES = (1_103_515_245, 1_812_433_253)
+_BYTE_CODE = np.random.default_rng(20240607).integers(1, min(_PRIMES), 256).astype(np.uint64)
 _BYTE_CODE_LOWER = _BYTE_CODE.copy()
 _BYTE_CODE_LOWER[65:91] = _BYTE_CODE[97:123]
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
 _CHUNK = 1 << 17
 
 
@@ -101,18 +102,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers: dict[int, np.ndarray] = {}
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _powers_of(base: int, count: int) -> np.ndarray:
-    kept = _powers.get(base)
-    if kept is None or len(kept) < count:
-        kept = np.full(max(count, 2 * _CHUNK), base, np.uint64)
-        kept[0] = 1
-        kept = np.cumprod(kept)
-        if count <= 2 * _CHUNK:
-            _powers[base] = kept
-    return kept[:count]
+def _powers_of(base: int, prime: int, count: int) -> np.ndarray:
+    """The first powers of a base modulo a prime; those that most batches need are kept."""
+    found = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(found) < count:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)])
+    if len(found) <= 4 * _CHUNK:
+        _powers[base, prime] = found
+    return found[:count]
 
 
 def codes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
@@ -124,10 +124,14 @@ def codes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, lower: bool = Fa
         low = int(begin[row])
         stop = max(row + 1, int(np.searchsorted(begin, low + _CHUNK)))
         high = int(end[stop - 1])
-        total = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(table[data[low:high]] * _powers_of(_BASE, high - low), out=total[1:])
-        a, b = begin[row:stop] - low, end[row:stop] - low
-        out[row:stop] = (total[b] - total[a]) * _powers_of(_BASE_INVERSE, high - low + 1)[a] + (b - a).astype(np.uint64)
+        values, a, b = table[data[low:high]], begin[row:stop] - low, end[row:stop] - low
+        both = np.zeros(stop - row, np.uint64)
+        for base, prime in zip(_BASES, _PRIMES):
+            total = np.zeros(high - low + 1, np.uint64)
+            np.cumsum(values * _powers_of(base, prime, high - low) % np.uint64(prime), out=total[1:])
+            part = (total[b] - total[a]) % np.uint64(prime) * _powers_of(pow(base, -1, prime), prime, high - low + 1)[a] % np.uint64(prime)
+            both = (both << np.uint64(32)) | part
+        out[row:stop] = both + mix((b - a).astype(np.uint64))
         row = stop
     return mix(out)
 

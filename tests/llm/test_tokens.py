@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -40,8 +41,9 @@ def test_shard_gives_each_document():
 
 def test_written_tokens_are_those_of_whole_texts(spark, noisy, documents, odd_documents, tmp_path):
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.encode_special_tokens = True
-    for i, df in enumerate([noisy, *documents, odd_documents, noisy.limit(0)]):
+    marked = ["<|endoftext|>", "a<|endoftext|>b, c", "x  <|endoftext|>  y", "<|endoftext|><|endoftext|>|", "<|endoftext", "end,<|endoftext|>,text<|endoftext|>"]
+    special = spark.createDataFrame(list(enumerate(marked)), "doc_id long, text string")
+    for i, df in enumerate([noisy, special, *documents, odd_documents, noisy.limit(0)]):
         token_files.write_tokens(df, str(tmp_path / str(i)), BYTES, end_id=2, shard_tokens=20_000)
         got = token_files.read_tokens(spark, str(tmp_path / str(i))).orderBy("start").collect()
         rows = df.select("doc_id", "text").collect()
@@ -68,3 +70,44 @@ def test_rebuilt_tokenizer_agrees_with_the_model():
     codec._checked(words)
     assert codec.differing == 0
     assert codec.tokenizer.decode(codec.tokenizer.encode(" Grüße 🎉", add_special_tokens=False).ids) == "Grüße 🎉"
+
+
+def small_model(path, rule):
+    """A unigram model written by hand: letters, a few words and byte fallback."""
+    from sentencepiece import SentencePieceNormalizer
+    from sentencepiece import sentencepiece_model_pb2 as proto
+
+    model = proto.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    rows = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{b:02X}>", 0, 6) for b in range(256))]
+    rows += [(c, -6 - i / 50, 1) for i, c in enumerate("▁abcdefghijklmnopqrstuvwxyz1é")]
+    rows += [(w, -3.03 - i / 7, 1) for i, w in enumerate(["▁the", "the", "▁th", "he", "▁a", "ing", "in", "ab", "▁ab", "ba"])]
+    for piece, score, kind in rows:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = True
+    if rule:
+        made = proto.ModelProto()
+        made.ParseFromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+        model.normalizer_spec.precompiled_charsmap = made.normalizer_spec.precompiled_charsmap
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+
+
+@pytest.mark.parametrize("rule", [None, "nfkc"])
+def test_other_models(noisy, tmp_path, rule):
+    path = str(tmp_path / "small.model")
+    small_model(path, rule)
+    model = SentencePieceProcessor(model_file=path)
+    texts = ["the thing", "a \u3000b", "  abba  the ", "ﬁne ①", "ＡＢＣ ab", "\u3000", "", "in the 漢字 ing", "a\u00a0b"]
+    codec = pieces.Codec(path)
+    ids, begin = codec.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(begin, begin[1:])] == model.encode(texts)
+    got = pieces.encode_pieces(noisy, path, "text").collect()
+    assert all(r.piece_ids == model.encode(r.text) and r.verified for r in got)
+
+
+def test_a_wrong_rebuild_is_reported(monkeypatch):
+    right = pieces.merges
+    monkeypatch.setattr(pieces, "merges", lambda model: right(model)[::-1])
+    codec, texts = pieces.Codec(MODEL), pa.array(["internationalization unbelievable Grüße", ""])
+    assert codec.agrees(texts, *codec.encode(texts)) == [False, True]

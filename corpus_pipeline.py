@@ -16,43 +16,59 @@ from marquee.llm.tables import saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or meet a learned rule for low quality."""
+    """Drop documents that are too short, repeat themselves or meet a learned rule for low quality.
+
+    Null and empty texts count as too short; repeated rows are judged alike.
+    """
     rules = quality.fit_rules(quality.measure(docs, "doc_id"), spark.read.parquet(f"{folder}/labels.parquet"))
     return quality.measure(docs, *docs.columns).where(~quality.base_failed() & quality.verdict(rules)).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates, and one of each repeated row."""
+    """Keep one document, that with the smallest id, of each group of near-duplicates, and one of each repeated row.
+
+    Null and empty texts are near nothing and stay.
+    """
     groups = near.near_duplicates(docs)
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     same = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     alone = F.when(same.isNull(), F.col("row_key"))
     keepers = groups.groupBy(same.alias("group"), alone.alias("alone")).agg(F.min(first).alias("first")).select("first.row_key")
-    kept = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(keepers, "row_key", "left_semi")
-    return _numbered(kept).where("copy = 1").select(docs.columns)
+    return _numbered(_keyed(docs).join(keepers, "row_key", "left_semi")).where("copy = 1").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind in brackets and update the number of characters."""
+    """Replace personal data by its kind in brackets and update the number of characters.
+
+    Null and empty texts stay as they are, and repeated rows stay repeated.
+    """
     selection = personal.learn_selection(saved(personal.examine(docs, "doc_id"), "proposals"))
-    spans = personal.examine(docs, *docs.columns).select("row.*", personal.selected_spans(selection).alias("found_spans"))
-    clean = F.when(F.size("found_spans") > 0, personal.redacted("text", "found_spans")).otherwise(F.col("text"))
-    rows = spans.withColumn("text", clean).drop("found_spans")
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    spans = personal.examine(docs, *docs.columns).select("row", F.col("row.text").alias("text"), personal.selected_spans(selection).alias("spans"))
+    clean = F.when(F.size("spans") > 0, personal.redacted("text", "spans")).otherwise(F.col("text"))
+    new = {"text": clean, "n_chars": F.length(clean).cast(docs.schema["n_chars"].dataType)}
+    return spans.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that each source reaches its target share of the words."""
+    """Repeat or drop documents so that each source reaches its target share of the words.
+
+    Null and empty texts have no words, so the balance of their source decides on them alone; repeated rows are drawn each.
+    """
     taken = _numbered(mix.mix_sources(docs).select("row_key", "copies"), "copies").where("copies > 0")
-    rows = _numbered(docs.withColumn("row_key", F.xxhash64("doc_id", "text"))).join(taken, ["row_key", "copy"])
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    rows = _numbered(_keyed(docs)).join(taken, ["row_key", "copy"])
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turn each text into SentencePiece ids."""
+    """Turn each text into SentencePiece ids; null and empty texts have none, and repeated rows are encoded each."""
     return pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "doc_id", "source")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """All columns as struct ``row``, so that none can clash with those of a stage, and a hash of id and text."""
+    return docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+
+
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Number rows with the same id and text from 1 in column ``copy``."""
     return rows.withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key", *order)))

@@ -18,11 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marquee.plans import audience, catalog, loads, matching, popularity, ratings, recommendations
+from marquee.plans import audience, catalog, loads, matching, people, popularity, ratings, recommendations, search
 from marquee.sources.sinks import FolderTarget
 from marquee.streaming import jobs as streams
 
-MODULES = [catalog, ratings, audience, matching, loads, popularity, recommendations, streams]
+MODULES = [catalog, ratings, audience, matching, people, search, loads, popularity, recommendations, streams]
 
 
 def find_job(name: str):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import words as W
 from marquee.llm.graph import components
-from marquee.llm.tables import saved
+from marquee.llm.tables import looked_up, saved
 
 #: Two fingerprints are linked if they differ in so many bits at most; the grid is built for this number.
 DISTANCE = 2
@@ -147,8 +147,8 @@ def near_fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str =
     texts = docs.select(F.col(id_column).alias("row_id"), "text")
     kind = texts.schema["row_id"].dataType.simpleString()
     rows = saved(texts.mapInArrow(_fingerprints(shingle_words), f"row_id {kind}, print long"), "fingerprints")
-    prints = saved(rows.groupBy("print").agg(F.min("row_id").alias("smallest")), "prints")
-    groups = components(links(prints.select("print"))).withColumnRenamed("node", "print").join(prints, "print")
+    prints = saved(rows.groupBy("print").agg(F.min("row_id").alias("smallest"), F.count("*").alias("copies")), "prints")
+    groups = components(links(prints.select("print"))).withColumnRenamed("node", "print").join(prints.drop("copies"), "print")
     named = groups.join(groups.groupBy("component").agg(F.min("smallest").alias("first_id")), "component").select("print", "first_id")
-    named = prints.join(named, "print", "left").select("print", F.coalesce("first_id", "smallest").alias("component_id"))
-    return rows.join(named, "print").select(F.col("row_id").alias(id_column), "print", "component_id")
+    named = saved(prints.join(named, "print", "left").select("print", F.coalesce("first_id", "smallest").alias("component_id"), "copies"), "named")
+    return looked_up(rows, named, "print", "copies").select(F.col("row_id").alias(id_column), "print", "component_id")

@@ -22,25 +22,30 @@ log = logging.getLogger(__name__)
 ATTRIBUTES = ["belongs_to_collection", "genres", "production_companies", "production_countries", "spoken_languages"]
 
 
-def attribute_texts(movies: DataFrame) -> DataFrame:
+def attribute_texts(movies: DataFrame, columns: list[str] = ATTRIBUTES) -> DataFrame:
     """Each distinct list-of-dict text of each film with its ``entries``, null where the text cannot be read."""
-    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("text")) for c in ATTRIBUTES]))
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("text")) for c in columns]))
     long = movies.select("imdb_id", texts.alias("a")).select("imdb_id", "a.*").filter(F.col("text").isNotNull()).distinct()
     return long.withColumn("entries", listed_entries("text", F.col("attribute") == ATTRIBUTES[0]))
 
 
-def film_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per film and genre, company, country, language or collection, with its code and name.
+def attributes_of(movies: DataFrame, columns: list[str] = ATTRIBUTES) -> DataFrame:
+    """One row per film and entry of its list-of-dict ``columns``, with code and name.
 
     Texts that cannot be read give no rows.  Their number is reported in the
     log; :func:`unreadable_film_attributes` lists them.
     """
-    read = written_once(attribute_texts(catalog.reconciled_films(spark, folder)), "film_attributes")
+    read = written_once(attribute_texts(movies, columns), "film_attributes")
     if count := read.filter(F.col("entries").isNull()).count():
         log.warning("%d film attribute text(s) cannot be read", count)
     return read.select("imdb_id", "attribute", F.inline("entries")).distinct()
 
 
+def film_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per film and genre, company, country, language or collection, with its code and name (see :func:`attributes_of`)."""
+    return attributes_of(catalog.reconciled_films(spark, folder))
+
+
 def unreadable_film_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Texts of the film table that should list dictionaries but cannot be read as such."""
     read = attribute_texts(catalog.reconciled_films(spark, folder))

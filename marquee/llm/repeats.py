@@ -179,6 +179,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
         windows = runs.select("route", "seen", *_ROW, "place", "packed", F.posexplode("codes").alias("step", "code"))
         repeated = windows.withColumn("total", F.sum("seen").over(Window.partitionBy("route", "code"))).where("total > 1")
         single = F.when(F.col("packed").isNull(), F.col("place") + F.col("step"))
-        kept, before = repeated.groupBy(*_ROW).agg(F.collect_list(single).alias("single"), F.collect_list("packed").alias("packed")), now
+        kept, before = repeated.groupBy(*_ROW).agg(F.collect_set(single).alias("single"), F.collect_set("packed").alias("packed")), now
     done = texts.join(kept, _ROW, "left").mapInArrow(_remove(length), f"row_id {dict(texts.dtypes)['row_id']}, n_words long, n_removed long, kept_text string")
     return done.withColumnRenamed("row_id", id_column)

@@ -57,5 +57,23 @@ def test_overlapping_and_shifted_passages(spark):
         check(df, length)
 
 
+def test_common_passage_over_many_batches(spark):
+    passage = [f"w{i}" for i in range(40)]
+    rows = [(i // 2 if i < 100 else i, " ".join([*passage[i % 3 :], f"own{i // 2}", *passage[: i % 7]])) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        check(df, 20)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_many_identical_rows(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    got = check(spark.createDataFrame([(1, text)] * 400, "doc_id long, text string").repartition(4), 35)
+    assert {r[2] for r in got} == {300}
+
+
 def test_empty_table(odd_documents):
     assert remove_repeated_passages(odd_documents.limit(0)).count() == 0

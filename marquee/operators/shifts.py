@@ -11,7 +11,7 @@ _EQUAL = 1e-9
 
 
 def splits(values: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """Every moment of each ``key`` with the number and sum of the values before it and from it on.
+    """Every moment of each ``key``, its day (``block``), and the number and sum of the values before it and from it on.
 
     Sums run over the moments of one day; those of the days before are added from
     one row per key and day.  So a key with very many values is spread over many tasks.
@@ -30,7 +30,7 @@ def splits(values: DataFrame, key: str, at: str, value: str) -> DataFrame:
     moments = moments.select(key, "block", "shifted_at", *[inside[c].alias(f"{c}_inside") for c in inside])
     before = {c: F.col(f"{c}_earlier") + F.col(f"{c}_inside") for c in inside}
     return moments.join(days, [key, "block"]).select(
-        key, "shifted_at", before["n"].alias("n_before"), (F.col("n_all") - before["n"]).alias("n_after"),
+        key, "block", "shifted_at", before["n"].alias("n_before"), (F.col("n_all") - before["n"]).alias("n_after"),
         before["total"].alias("total_before"), (F.col("total_all") - before["total"]).alias("total_after"),
     )
 
@@ -47,7 +47,9 @@ def strongest_shifts(values: DataFrame, key: str, at: str, value: str, least: in
     apart = F.col("total_before") * m - F.col("total_after") * n  # zero exactly when both means are equal
     found = splits(values, key, at, value).filter((F.col("n_before") >= least) & (F.col("n_after") >= least))
     found = found.withColumn("strength", F.try_divide(apart * apart, n * m * (n + m))).filter(F.col("strength") > 0)
-    highest = found.groupBy(key).agg(F.max("strength").alias("highest"))
-    equal = found.join(highest, key).filter(F.col("strength") >= F.col("highest") * (1 - _EQUAL))
-    details = F.struct(*[c for c in found.columns if c != key])
-    return equal.groupBy(key).agg(F.min_by(details, "shifted_at").alias("best")).select(key, "best.*")
+    # Only the strongest moments of each day are compared over all days, so no task reads every moment of a key.
+    for part in ([key, "block"], [key]):
+        highest = F.max("strength").over(Window.partitionBy(*part))
+        found = found.withColumn("highest", highest).filter(F.col("strength") >= F.col("highest") * (1 - _EQUAL))
+    details = F.struct(*[c for c in found.columns if c not in (key, "block", "highest")])
+    return found.groupBy(key).agg(F.min_by(details, "shifted_at").alias("best")).select(key, "best.*")

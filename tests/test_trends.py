@@ -82,6 +82,14 @@ def test_equal_splits_and_flat_series(spark):
     assert {r["k"]: (r["shifted_at"], r["n_before"]) for r in got} == {"up": (2000 + DAY, 2), "both": (1000, 1)}
 
 
+def test_only_the_strongest_moments_of_a_day_are_compared_over_all_days(spark):
+    rows = spark.range(20_000).selectExpr("'one' as k", "id * 43 as t", "if(id < 9000, 1.0, 5.0) as v").repartition(4)
+    got = strongest_shifts(rows, "k", "t", "v")
+    assert [(r["shifted_at"], r["n_before"]) for r in got.collect()] == [(9000 * 43, 9000)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # a join of all moments by key alone would bring them into one task
+
+
 @pytest.mark.parametrize("popular", [100, 3])
 def test_time_to_popularity(spark, folder, popular):
     released = {}

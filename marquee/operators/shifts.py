rating_level_shifts: shuffle the ratings of most films once

Symptom: The query shuffled ten times the size of the ratings table, since every rating passed through several exchanges.
Evidence: On ten million ratings, 835 MB were shuffled: by moment, by day, by film, and again for a join of moments with day sums that had nearly as many rows as the ratings.
Fix: Films with up to a thousandth of all ratings are read in order of time by one task each, after a single shuffle by film. The few larger ones are still spread over tasks by day.
Effect: at 1 GB of input CPU 1277 -> 507 s, shuffle 9.46 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 3.37 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 5262 -> 2079 s, shuffle 57.68 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 10.27 -> 20.23 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 990 -> 553 s, shuffle 8.31 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 3.19 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -5,16 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.workspace import written_once
+
 _BLOCK_SECONDS = 86400
+#: A key with more than this share of all values is spread over tasks; at any data size there are fewer than a thousand.
+_LARGE_SHARE = 0.001
 #: Strengths that differ by less than this share of the highest count as equal.
 _EQUAL = 1e-9
 
 
+def large_keys(values: DataFrame, key: str) -> list:
+    """The keys that hold more than a thousandth of all values each."""
+    counts = written_once(values.groupBy(key).agg(F.count(F.lit(1)).alias("n")), "value_counts")
+    total = counts.agg(F.sum("n").alias("n")).first()["n"] or 0
+    return [row[key] for row in counts.filter(F.col("n") > total * _LARGE_SHARE).collect()]
+
+
 def splits(values: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """Every moment of each ``key``, its day (``block``), and the number and sum of the values before it and from it on.
+    """Every moment of each ``key``, and the number and sum of the values before it and from it on.
+
+    All values of a key are read in order by one task, so they are shuffled only once.
+    """
+    ordered = Window.partitionBy(key).orderBy(at)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = values.select(
+        key, F.col(at).alias("shifted_at"), F.lag(at).over(ordered).alias("previous"),
+        F.count(F.lit(1)).over(before).alias("n_before"), F.coalesce(F.sum(value).over(before), F.lit(0)).alias("total_before"),
+        F.count(F.lit(1)).over(whole).alias("n_all"), F.sum(value).over(whole).alias("total_all"),
+    )
+    # Of the values of one moment, the first has just the earlier moments before it.
+    moments = rows.filter(F.col("shifted_at").isNotNull() & ~F.col("shifted_at").eqNullSafe(F.col("previous")))
+    return moments.select(
+        key, "shifted_at", "n_before", (F.col("n_all") - F.col("n_before")).alias("n_after"),
+        "total_before", (F.col("total_all") - F.col("total_before")).alias("total_after"),
+    )
+
+
+def spread_splits(values: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """The same as :func:`splits`, with the day (``block``) of each moment, for keys with very many values.
 
     Sums run over the moments of one day; those of the days before are added from
-    one row per key and day.  So a key with very many values is spread over many tasks.
+    one row per key and day.  So each key is spread over many tasks.
     """
     moments = values.groupBy(key, F.floor(F.col(at) / _BLOCK_SECONDS).alias("block"), F.col(at).alias("shifted_at"))
     moments = moments.agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
@@ -35,6 +67,19 @@ def splits(values: DataFrame, key: str, at: str, value: str) -> DataFrame:
     )
 
 
+def strongest(found: DataFrame, key: str, least: int, *parts: list[str]) -> DataFrame:
+    """The strongest of the splits ``found`` of each ``key``, compared within each of the ``parts`` in turn."""
+    n, m = F.col("n_before").cast("double"), F.col("n_after").cast("double")
+    apart = F.col("total_before") * m - F.col("total_after") * n  # zero exactly when both means are equal
+    found = found.filter((F.col("n_before") >= least) & (F.col("n_after") >= least))
+    found = found.withColumn("strength", F.try_divide(apart * apart, n * m * (n + m))).filter(F.col("strength") > 0)
+    for part in parts:
+        highest = F.max("strength").over(Window.partitionBy(*part))
+        found = found.withColumn("highest", highest).filter(F.col("strength") >= F.col("highest") * (1 - _EQUAL))
+    details = F.struct(*[c for c in found.columns if c not in (key, "block", "highest")])
+    return found.groupBy(key).agg(F.min_by(details, "shifted_at").alias("best")).select(key, "best.*")
+
+
 def strongest_shifts(values: DataFrame, key: str, at: str, value: str, least: int = 20) -> DataFrame:
     """The split of each ``key`` that parts its values into the two most different levels.
 
@@ -43,13 +88,9 @@ def strongest_shifts(values: DataFrame, key: str, at: str, value: str, least: in
     together.  Among equally strong splits the earliest counts.  Keys without a split,
     or whose level never changes, are left out.  ``values`` must hold no nulls.
     """
-    n, m = F.col("n_before").cast("double"), F.col("n_after").cast("double")
-    apart = F.col("total_before") * m - F.col("total_after") * n  # zero exactly when both means are equal
-    found = splits(values, key, at, value).filter((F.col("n_before") >= least) & (F.col("n_after") >= least))
-    found = found.withColumn("strength", F.try_divide(apart * apart, n * m * (n + m))).filter(F.col("strength") > 0)
-    # Only the strongest moments of each day are compared over all days, so no task reads every moment of a key.
-    for part in ([key, "block"], [key]):
-        highest = F.max("strength").over(Window.partitionBy(*part))
-        found = found.withColumn("highest", highest).filter(F.col("strength") >= F.col("highest") * (1 - _EQUAL))
-    details = F.struct(*[c for c in found.columns if c not in (key, "block", "highest")])
-    return found.groupBy(key).agg(F.min_by(details, "shifted_at").alias("best")).select(key, "best.*")
+    values = values.filter(F.col(key).isNotNull())
+    large = F.col(key).isin(large_keys(values, key))
+    usual = strongest(splits(values.filter(~large), key, at, value), key, least, [key])
+    # Only the strongest moments of each day are compared over all days, so no task reads every moment of a large key.
+    spread = strongest(spread_splits(values.filter(large), key, at, value), key, least, [key, "block"], [key])
+    return usual.unionByName(spread)

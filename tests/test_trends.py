@@ -9,7 +9,7 @@ import pytest
 
 from marquee.operators.reach import daily_summaries, distinct_within
 from marquee.operators.sessions import sessions
-from marquee.operators.shifts import strongest_shifts
+from marquee.operators.shifts import splits, spread_splits, strongest_shifts
 from marquee.plans import catalog, trends
 
 DAY = 86400
@@ -90,6 +90,23 @@ def test_only_the_strongest_moments_of_a_day_are_compared_over_all_days(spark):
     assert plan.count("Join") == 1  # a join of all moments by key alone would bring them into one task
 
 
+def test_values_of_usual_keys_are_shuffled_once(spark):
+    rows = spark.range(8000).selectExpr("id % 2000 as k", "id * 43 as t", "if(id < 4000, 1.0, 5.0) as v")
+    got = strongest_shifts(rows, "k", "t", "v", least=1)
+    assert {(r["shifted_at"] // 43 // 2000, r["n_before"]) for r in got.collect()} == {(2, 2)} and got.count() == 2000
+    assert got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_splits_of_usual_and_large_keys_are_the_same(spark):
+    # Equal moments, repeated rows and values without a time, which count as the earliest.
+    rows = [(k, t, v) for k in ("a", "b", None) for t, v in [(None, 2.0), (None, 2.0), (5, 1.0), (5, 1.0), (5, 4.5), (7, 3.0), (DAY, 0.5), (DAY + 1, 5.0)]]
+    rows = spark.createDataFrame([*rows, ("c", None, 1.0), ("d", -3, 1.0)], "k string, t bigint, v double")
+    whole, spread = (f(rows.filter("k is not null"), "k", "t", "v") for f in (splits, spread_splits))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, spread.drop("block").collect()))
+    assert ("a", 7, 5, 3, 10.5, 8.5) in map(tuple, whole.collect())
+    assert {r["k"] for r in strongest_shifts(rows, "k", "t", "v", least=1).collect()} == {"a", "b"}
+
+
 @pytest.mark.parametrize("popular", [100, 3])
 def test_time_to_popularity(spark, folder, popular):
     released = {}

@@ -30,6 +30,15 @@ def film_credits(movies: DataFrame) -> DataFrame:
     return credited.filter(F.col("name").isNotNull()).distinct()
 
 
+def link_ratings(ratings: DataFrame, film_ids: DataFrame) -> DataFrame:
+    """Each rating with the ``film_id`` of its ``movieId``, null if ``film_ids`` has none; there each ``movieId`` comes once.
+
+    A task holds its share of the film keys and lets the ratings pass by.  Sorting
+    the ratings instead would spill to disk where a film has very many.
+    """
+    return ratings.join(film_ids.hint("shuffle_hash"), "movieId", "left").select("film_id", *ratings.columns)
+
+
 def film_warehouse_load(spark: SparkSession, folder: str, target=None) -> DataFrame:
     """Load six linked tables, replacing earlier ones, and report the rows of each.
 
@@ -67,8 +76,7 @@ def film_warehouse_load(spark: SparkSession, folder: str, target=None) -> DataFr
 
     rated = movies.filter(F.col("kaggle_id").isNotNull()).groupBy(F.col("kaggle_id").alias("movieId")).agg(F.min("imdb_id").alias("imdb_id"))
     rated = rated.join(film_ids, "imdb_id", "left").select("movieId", _referred("film_id"))
-    ratings = tables.read_ratings(spark, folder)
-    loaded["ratings"] = load(ratings.join(rated, "movieId", "left").select("film_id", *ratings.columns), "ratings")
+    loaded["ratings"] = load(link_ratings(tables.read_ratings(spark, folder), rated), "ratings")
 
     report = None
     for name, table in loaded.items():
